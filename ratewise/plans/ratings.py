@@ -9,13 +9,19 @@ from ratewise.operators import recommender as rec
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
-CURRENT_RATINGS_SQL = """
+
+def current_ratings_sql(source: str) -> str:
+    """SQL of the current ratings of the events in ``source`` (a table or subquery)."""
+    return f"""
 SELECT user_id, item_id, score, rated_at, rating_id FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating_id DESC) AS rn
-  FROM ratings WHERE action IN ('rate', 'unrate') AND NOT (action = 'rate' AND score IS NULL)
+  FROM {source} WHERE action IN ('rate', 'unrate') AND NOT (action = 'rate' AND score IS NULL)
 ) WHERE rn = 1 AND action = 'rate'
 """
 
+
+CURRENT_RATINGS_SQL = current_ratings_sql("ratings")
+
 DEDUP_RATING_EVENTS_SQL = """
 SELECT DISTINCT rating_id, user_id, item_id, score, action, rated_at, ingested_at, client FROM ratings
 """

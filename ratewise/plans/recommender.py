@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
+from ratewise.operators.blocked import blocked_scores, cooc_size_bounds
 from ratewise.plans.ratings import CURRENT_RATINGS_SQL, write_table
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
@@ -106,9 +107,16 @@ def recommendation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for(current: DataFrame, users: DataFrame | None, k: int = 10) -> DataFrame:
-    """Top-``k`` unrated items for ``users`` (everyone when ``None``)."""
-    scores = rec.recommendation_scores(rec.cooccurrence(current), current, users)
-    return rec.recommend(scores, rec.restrict_users(current, users), k)
+    """Top-``k`` unrated items for ``users`` (everyone when ``None``).
+
+    Co-occurrence counts every user; scores come from the blocked product.  The
+    current ratings are checkpointed once, as the matrix, the size bounds and the
+    scored rows all read them.
+    """
+    current = current.select("user_id", "item_id", "score").checkpoint()
+    cooc = rec.cooccurrence(current)
+    return blocked_scores(cooc, rec.restrict_users(current, users), k=k, exclude_rated=True,
+                          cooc_bounds=cooc_size_bounds(current))
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,18 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.ordering import attach_totals, top_k_per_group
 
 DEFAULT_BLOCK_ROWS = 4096
+# Pair rows one join task should produce; the pair join gets as many partitions
+# as the measured pair count needs (adaptive execution would size it by its much
+# smaller input instead).
+PAIRS_PER_PARTITION = 2_000_000
 
 
 def user_vectors(current: DataFrame) -> DataFrame:
@@ -36,22 +42,38 @@ def user_vectors(current: DataFrame) -> DataFrame:
 
 
 def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
-                row_key: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                row_key: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
+                upper: bool = False) -> DataFrame:
     """All ordered pairs of rows within each group: ``(group, item_a, item_b)``.
 
     ``row_key`` is a column unique per row (it spreads repeated items of one group
-    over blocks); it defaults to ``item``.  See the module notes on blocking.
+    over blocks); it defaults to ``item``.  With ``upper=True`` only pairs with
+    ``item_a <= item_b`` are produced (every row pair on the diagonal, half of the
+    rest).  See the module notes on blocking.
     """
     row_key = row_key or item
     base = rows.select(group, item, row_key) if row_key != item else rows.select(group, item)
     sizes = base.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
     tagged = base.join(sizes.select(group, blocks.alias("_blocks")), group)
+    parts = pair_partitions(sizes)
     left = tagged.select(group, F.pmod(F.xxhash64(F.col(row_key)), F.col("_blocks")).cast("int").alias("_blk"),
-                         F.col(item).alias("item_a"))
-    right = tagged.select(group, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_blk"),
-                          F.col(item).alias("item_b"))
-    return left.join(right, [group, "_blk"]).select(group, "item_a", "item_b")
+                         F.col(item).alias("item_a")).repartition(parts, group, "_blk")
+    right = tagged.select(F.col(group).alias("_g2"),
+                          F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_blk2"),
+                          F.col(item).alias("item_b")).repartition(parts, "_g2", "_blk2")
+    cond = (F.col(group) == F.col("_g2")) & (F.col("_blk") == F.col("_blk2"))
+    if upper:
+        cond = cond & (F.col("item_a") <= F.col("item_b"))
+    return left.join(right, cond).select(group, "item_a", "item_b")
+
+
+def pair_partitions(sizes: DataFrame) -> int:
+    """Partitions for a pair join whose groups have ``_n`` rows each (``Σ n²`` pairs)."""
+    spark = sizes.sparkSession
+    total = sizes.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+    floor = max(spark.sparkContext.defaultParallelism, 1)
+    return max(floor, math.ceil(total / PAIRS_PER_PARTITION))
 
 
 def item_pairs(current: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -61,9 +83,17 @@ def item_pairs(current: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Data
 
 def cooccurrence(rows: DataFrame, group: str = "user_id", row_key: str | None = None,
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``(item_a, item_b, cnt)``: ``C = NᵀN`` over the groups, zero cells absent."""
-    pairs = group_pairs(rows, group, "item_id", row_key=row_key, block_rows=block_rows)
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("cnt"))
+    """``(item_a, item_b, cnt)``: ``C = NᵀN`` over the groups, zero cells absent.
+
+    ``C`` is symmetric, so only pairs with ``item_a <= item_b`` are generated and
+    counted; the off-diagonal cells are then mirrored.  This halves the pair rows,
+    which dominate the cost.
+    """
+    pairs = group_pairs(rows, group, "item_id", row_key=row_key, block_rows=block_rows, upper=True)
+    upper = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("cnt"))
+    lower = upper.filter(F.col("item_a") != F.col("item_b")).select(
+        F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "cnt")
+    return upper.unionByName(lower)
 
 
 def restrict_users(ratings: DataFrame, users: DataFrame | None) -> DataFrame:

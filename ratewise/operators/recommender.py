@@ -41,6 +41,14 @@ def user_vectors(current: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("prefs"))
 
 
+def item_ratings(vectors: DataFrame) -> DataFrame:
+    """``(item_id, user_id, score)``: one row per entry of each user vector, keyed by item.
+
+    Nothing is grouped or deduplicated; it is a projection of the nested entries.
+    """
+    return vectors.select("user_id", F.inline("prefs")).select("item_id", "user_id", "score")
+
+
 def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
                 row_key: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
                 upper: bool = False) -> DataFrame:

@@ -48,20 +48,25 @@ def write_flow_totals(records: DataFrame, out: str, mode: str = "errorifexists")
 
 
 def flow_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-record totals; complete records written as ``up<TAB>down<TAB>sum`` text."""
     return write_flow_totals(_records(spark, data_dir), scratch_dir(spark, "flow-totals"))
 
 
 def flow_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone: records and upstream, downstream and complete-record totals."""
     return fl.flow_by_phone(_records(spark, data_dir))
 
 
 def top_hosts_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 hosts with the most bytes, ranked."""
     return fl.top_hosts(_records(spark, data_dir))
 
 
 def hourly_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and byte totals per UTC hour of report time."""
     return fl.hourly_flow_totals(_records(spark, data_dir))
 
 
 def flow_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of record bytes per host."""
     return fl.flow_quantiles_approx(_records(spark, data_dir))

@@ -59,14 +59,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sparse_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per listed cell of every valid matrix line."""
     return matrix_cells(_lines(spark, data_dir))
 
 
 def matrix_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed matrix line with its reason."""
     return matrix_errors(_lines(spark, data_dir))
 
 
 def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matrix: distinct row labels, column labels and listed cells."""
     return mx.matrix_stats(matrix_cells(_lines(spark, data_dir)))
 
 
@@ -99,6 +102,7 @@ def normalise_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
 
 
 def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sorted row of cells per row label, also written as matrix text."""
     root = scratch_dir(spark, "matrix-rows")
     return normalise_matrix_text(_lines(spark, data_dir), f"{root}/rows", f"{root}/errors")
 
@@ -117,5 +121,6 @@ def transpose_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
 
 
 def matrix_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matrix transposed and written as text, one line per column."""
     root = scratch_dir(spark, "transpose")
     return transpose_matrix_text(_lines(spark, data_dir), f"{root}/transposed", f"{root}/errors")

@@ -136,41 +136,51 @@ def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: title, current ratings and mean current score."""
     return ev.item_rating_stats(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated movies, current ratings and mean score."""
     return ev.genre_rating_stats(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: current ratings and mean score."""
     return ev.user_genre_profile(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: events, current ratings, mean score, first and last activity."""
     ratings = _ratings(spark, data_dir)
     return ev.user_activity(ratings, ev.current_ratings(ratings))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rate events and raters per UTC day and normalised client."""
     return ev.daily_rating_counts(_ratings(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of current ratings per movie and exact score."""
     return ev.rating_histogram(current_of(spark, data_dir))
 
 
 def distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users with a rate event, per movie."""
     return ev.distinct_raters_approx(_ratings(spark, data_dir))
 
 
 def score_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median current score per movie."""
     return ev.score_median_approx(current_of(spark, data_dir))
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles held by more than one movie id (trimmed), with the ids."""
     return ev.duplicate_titles(read_table(spark, data_dir, "movies"))
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 movies with the most current ratings, with titles."""
     return rec.top_items(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))

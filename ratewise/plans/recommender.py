@@ -85,23 +85,28 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current ratings as an ascending list of (item, score)."""
     return rec.user_vectors(_current(spark, data_dir))
 
 
 def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered pair of items each user currently rates, self pairs included."""
     return rec.item_pairs(_current(spark, data_dir))
 
 
 def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item co-occurrence of current ratings: users rating both items of each ordered pair."""
     return rec.cooccurrence(_current(spark, data_dir))
 
 
 def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested user's per-rated-item contributions to candidate scores."""
     cur = _current(spark, data_dir)
     return rec.partial_scores(rec.cooccurrence(cur), cur, _targets(spark, data_dir))
 
 
 def recommendation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based score of every candidate item for the requested users."""
     cur = _current(spark, data_dir)
     return rec.recommendation_scores(rec.cooccurrence(cur), cur, _targets(spark, data_dir))
 
@@ -133,14 +138,17 @@ def recommend_all_users(spark: SparkSession, data_dir: str, dest: str | None = N
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten movies most often co-rated with it."""
     return rec.similar_items(rec.cooccurrence(_current(spark, data_dir)))
 
 
 def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules between items co-rated by at least 20 users."""
     cur = _current(spark, data_dir)
     n_users = cur.agg(F.count_distinct("user_id").alias("n_users"))
     return rec.association_rules(rec.cooccurrence(cur), n_users, 20)
 
 
 def heavy_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pairs co-rated by at least 1% of users, without the full matrix."""
     return rec.heavy_pairs_approx(_current(spark, data_dir))

@@ -48,6 +48,7 @@ SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM ({TOKENS_S
 
 
 def text_tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Token rows of the ``text_lines`` table, with the ``keep`` columns."""
     lines = read_table(spark, data_dir, "text_lines")
     return ops.tokenize(lines, "line", keep=keep)
 

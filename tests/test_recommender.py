@@ -116,3 +116,9 @@ def test_scoring_plan_has_no_cartesian_product(spark):
     plan = rec.recommend(rec.recommendation_scores(rec.cooccurrence(r), r), r)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_item_ratings_is_the_inverse_of_user_vectors(spark):
+    r = _ratings(spark)
+    back = rec.item_ratings(rec.user_vectors(r)).select("user_id", "item_id", "score")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, r.collect()))

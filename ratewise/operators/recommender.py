@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.ordering import attach_totals, top_k_per_group
+from ratewise.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_ROWS = 4096
 # Pair rows one join task should produce; the pair join gets as many partitions
@@ -57,10 +58,14 @@ def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
     ``row_key`` is a column unique per row (it spreads repeated items of one group
     over blocks); it defaults to ``item``.  With ``upper=True`` only pairs with
     ``item_a <= item_b`` are produced (every row pair on the diagonal, half of the
-    rest).  See the module notes on blocking.
+    rest).  The projected input is checkpointed once: it is read for the group
+    sizes, the pair count and the join, and upstream work is not repeated.  See the
+    module notes on blocking.
     """
     row_key = row_key or item
     base = rows.select(group, item, row_key) if row_key != item else rows.select(group, item)
+    ensure_checkpoint_dir(rows.sparkSession)
+    base = base.checkpoint()
     sizes = base.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
     tagged = base.join(sizes.select(group, blocks.alias("_blocks")), group)

@@ -6,7 +6,7 @@ generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: optional surrounding white space, optional sign, ASCII digits.
@@ -46,6 +46,7 @@ def strict_double(c) -> Column:
     return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
+
 def render_double(c) -> Column:
     """Render a double as the shortest decimal that reads back to it.
 
@@ -59,3 +60,27 @@ def render_double(c) -> Column:
     trimmed = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
         plain.contains("E") & as_decimal.isNotNull(), trimmed).otherwise(plain)
+
+
+def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
+    """Fail the job on the first row where ``ok`` is false, naming it with ``message``.
+
+    ``ok`` and ``message`` are evaluated once per row through
+    :func:`computed_once`, and the check is a filter on them, so it always runs
+    (a filter is never pruned) without re-running the parsing it inspects.
+    """
+    flagged = computed_once(df, _ok=ok, _why=message)
+    checked = flagged.filter(F.when(F.col("_ok"), F.lit(True)).otherwise(F.raise_error(F.col("_why"))))
+    return checked.drop("_ok", "_why")
+
+
+def computed_once(df: DataFrame, **named: Column) -> DataFrame:
+    """Add the named columns, evaluated exactly once per row even under filters.
+
+    Catalyst pushes a filter below plain projections by inlining the projected
+    expressions into it, so a filter on a parsed value would parse every row again.
+    Values produced by a generator are different: a filter on them stays above the
+    generator.  The columns are therefore produced by a one-row ``inline``.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in named.items()])
+    return df.select("*", F.inline(F.array(packed)))

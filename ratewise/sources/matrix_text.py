@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.parsing import split_fields
+from ratewise.functions.parsing import computed_once, split_fields
 
 # Reasons a line is malformed, in the order they are checked.
 REASONS = ("no_tab", "no_cells", "bad_cell")
@@ -21,18 +21,17 @@ REASONS = ("no_tab", "no_cells", "bad_cell")
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
     """Add ``row_id``, ``cells`` (list of ``(col_id, val)``) and ``reason`` to each line."""
-    fields = split_fields(F.col("line"), "\t")
-    cells = split_fields(F.get(F.col("_f"), 1), ",")
+    staged = lines.withColumn("_f", split_fields(F.col("line"), "\t"))
+    staged = staged.withColumn("_c", split_fields(F.get(F.col("_f"), 1), ","))
     parts = F.transform(F.coalesce(F.col("_c"), F.array().cast("array<string>")),
                         lambda c: split_fields(c, "_"))
-    staged = lines.withColumn("_f", fields).withColumn("_c", cells).withColumn("_p", parts)
+    staged = staged.withColumn("_p", parts)
     reason = (F.when(~F.col("line").contains("\t"), F.lit("no_tab"))
               .when(F.coalesce(F.size("_c"), F.lit(0)) < 1, F.lit("no_cells"))
               .when(F.exists("_p", lambda p: F.size(p) < 2), F.lit("bad_cell")))
     cell_structs = F.transform("_p", lambda p: F.struct(F.get(p, 0).alias("col_id"), F.get(p, 1).alias("val")))
-    return (staged.withColumn("row_id", F.get(F.col("_f"), 0))
-            .withColumn("cells", cell_structs).withColumn("reason", reason)
-            .drop("_f", "_c", "_p"))
+    parsed = computed_once(staged, row_id=F.get(F.col("_f"), 0), cells=cell_structs, reason=reason)
+    return parsed.drop("_f", "_c", "_p")
 
 
 def matrix_cells(lines: DataFrame) -> DataFrame:

@@ -192,8 +192,10 @@ def heavy_pairs_approx(current: DataFrame, share_lo: float = 0.005, share_hi: fl
     frequent = attach_totals(per_item, users).filter(
         F.col("_c") >= F.lit(share_lo) * F.col("_u")).select("item_id")
     kept = current.select("user_id", "item_id").join(frequent, "item_id", "left_semi")
-    pairs = group_pairs(kept, "user_id", "item_id").filter(F.col("item_a") != F.col("item_b"))
-    counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_c"))
+    pairs = group_pairs(kept, "user_id", "item_id", upper=True).filter(F.col("item_a") != F.col("item_b"))
+    upper = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_c"))
     cut = (share_lo + share_hi) / 2
-    return (attach_totals(counts, users).filter(F.col("_c") >= F.lit(cut) * F.col("_u"))
-            .select("item_a", "item_b", F.col("_c").cast("double").alias("est_users")))
+    heavy = attach_totals(upper, users).filter(F.col("_c") >= F.lit(cut) * F.col("_u")).select(
+        "item_a", "item_b", F.col("_c").cast("double").alias("est_users"))
+    mirrored = heavy.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "est_users")
+    return heavy.unionByName(mirrored)

@@ -59,3 +59,60 @@ def test_cooccurrence_follows_withdrawals_and_late_events(spark):
     table = rs.stream_cooccurrence(spark, landing, f"{root}/t", f"{root}/cp", buckets=4)
     expected = sorted(map(tuple, rec.cooccurrence(ev.current_ratings(df)).collect()))
     assert sorted(map(tuple, rs.read_cooccurrence(table).collect())) == expected
+
+
+def _events(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_copies_in_different_batches_count_once(spark):
+    t = dt.datetime(2024, 3, 1, 10, 15, tzinfo=dt.timezone.utc)
+    m = dt.timedelta(minutes=1)
+    # Made-up events: event 2 is delivered in both batches; event 4 arrives 20 days late.
+    first = [(1, 1, 10, 4.0, "rate", t, t, "web"), (2, 2, 10, 3.0, "rate", t + m, t + m, "web")]
+    second = [(2, 2, 10, 3.0, "rate", t + m, t + m, "web"), (3, 3, 10, None, "unrate", t, t + 2 * m, None),
+              (4, 4, 10, 5.0, "rate", t - 20 * 24 * 60 * m, t + 3 * m, "tv")]
+    landing, root = scratch_dir(spark, "landing"), scratch_dir(spark, "hourly")
+    _land(spark, _events(spark, first), landing)
+    rs.stream_item_hourly_counts(spark, landing, f"{root}/t", f"{root}/cp", buckets=4)
+    _land(spark, _events(spark, second), landing)
+    table = rs.stream_item_hourly_counts(spark, landing, f"{root}/t", f"{root}/cp", buckets=4)
+    got = sorted((r.item_id, r.window_start.replace(tzinfo=None), r.rates) for r in table.read().collect())
+    late_hour = (t - 20 * 24 * 60 * m).replace(minute=0, tzinfo=None)
+    assert got == [(10, late_hour, 1), (10, t.replace(minute=0, tzinfo=None), 2)]
+
+
+def test_refreshed_lists_follow_the_event_stream(spark):
+    t = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    # Made-up events over five users and four movies, with a withdrawal in the second batch.
+    rows = [(i, u, it, float(1 + (u * it) % 5), "rate", t + i * h, t + i * h, None)
+            for i, (u, it) in enumerate([(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 3), (4, 4), (5, 1)], start=1)]
+    later = [(20, 1, 2, None, "unrate", t + 30 * h, t + 30 * h, None), (21, 4, 1, 2.0, "rate", t + 31 * h, t + 31 * h, None)]
+    df = _events(spark, rows + later)
+    landing, root = scratch_dir(spark, "landing"), scratch_dir(spark, "recs")
+    _land(spark, _events(spark, rows), landing)
+    rs.stream_refresh_recommendations(spark, landing, f"{root}/t", f"{root}/cp", k=2, buckets=4)
+    _land(spark, _events(spark, later), landing)
+    served = rs.stream_refresh_recommendations(spark, landing, f"{root}/t", f"{root}/cp", k=2, buckets=4)
+    cur = ev.current_ratings(df)
+    expected = rec.recommend(rec.recommendation_scores(rec.cooccurrence(cur), cur), cur, 2)
+    assert sorted(map(tuple, served.read().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_file_ingest_lands_each_file_once_across_restarts(spark):
+    from ratewise.sources.rating_files import valid_ratings
+    from ratewise.streaming import uploads as us
+    # Made-up upload files with a header, a blank line and a bad score.
+    files = [("a.csv", ["user,item,score", "1,10,4.5", "2,11,3"]), ("b.csv", ["", "3,12,NaN", "4\t13,5.0"])]
+    rows = [(i * 10 + j, name, j + 1, line) for i, (name, lines) in enumerate(files) for j, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    landing, root = scratch_dir(spark, "landing"), scratch_dir(spark, "ingest")
+    _land(spark, df.filter("file_name = 'a.csv'"), landing)
+    us.stream_ingest_rating_lines(spark, landing, f"{root}/out", f"{root}/cp")
+    us.stream_ingest_rating_lines(spark, landing, f"{root}/out", f"{root}/cp")
+    _land(spark, df.filter("file_name = 'b.csv'"), landing)
+    us.stream_ingest_rating_lines(spark, landing, f"{root}/out", f"{root}/cp")
+    ratings, quarantine = us.read_landed(spark, f"{root}/out")
+    assert sorted(map(tuple, ratings.collect())) == sorted(map(tuple, valid_ratings(df).collect()))
+    assert sorted(r.reason for r in quarantine.collect()) == ["bad_score", "bad_user", "too_few_fields"]

@@ -5,9 +5,10 @@ copies with the same ``rating_id``), late, or out of order.  The current rating
 a (user, item) pair is decided by the valid event with the latest ``rated_at``,
 ties by the larger ``rating_id``.  Because copies are identical, the deciding
 event is the maximum of ``(rated_at, rating_id, ...)`` over all rows of the pair,
-so no separate deduplication pass is needed: one hash aggregate with map-side
-partial maxima computes it, and its key is a (user, item) pair, which no single
-popular movie or heavy user can make hot.
+so no separate deduplication pass is needed: one aggregation with map-side partial
+maxima computes it (sort-based, as the maximum is a struct; a packed decimal key
+that allows a hash aggregate measured slower), and its key is a (user, item) pair,
+which no single popular movie or heavy user can make hot.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.labels import normalise_client
+from ratewise.functions.labels import normalise_client, trim_space
 from ratewise.functions.timeparts import utc_date, whole_seconds_between
 
 EVENT_COLUMNS = ["rating_id", "user_id", "item_id", "score", "action", "rated_at", "ingested_at", "client"]
@@ -160,7 +161,6 @@ def score_median_approx(current: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def duplicate_titles(movies: DataFrame) -> DataFrame:
     """Titles (surrounding white space removed) held by two or more movie ids."""
-    from ratewise.functions.labels import trim_space
     keyed = movies.select(trim_space("title").alias("title"), "item_id")
     grouped = keyed.groupBy("title").agg(F.count_distinct("item_id").alias("n_items"),
                                          F.sort_array(F.collect_set("item_id")).alias("item_ids"))

@@ -26,7 +26,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.ordering import attach_totals, top_k_per_group
+from ratewise.operators.ordering import attach_totals, top_k, top_k_per_group
 from ratewise.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_ROWS = 4096
@@ -172,7 +172,6 @@ def association_rules(cooc: DataFrame, n_users: DataFrame, min_users: int = 20)
 
 def top_items(current: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` items with most current ratings, ties by lower item id, with titles."""
-    from ratewise.operators.ordering import top_k
     counts = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     top = top_k(counts, k, [F.desc("n_ratings"), F.asc("item_id")], "rank")
     return top.join(movies.select("item_id", "title"), "item_id", "left").select(

@@ -34,6 +34,12 @@ DEFAULT_BLOCK_ROWS = 4096
 # as the measured pair count needs (adaptive execution would size it by its much
 # smaller input instead).
 PAIRS_PER_PARTITION = 2_000_000
+# Relative cost of one row of the peer form's second join against one pair row of
+# the co-occurrence build.  The second join aggregates into (requested user, item)
+# keys, a small key space that map-side combining collapses, while pair rows
+# aggregate into item-pair keys; measured on 26M pair rows against 59M second-join
+# rows the peer form took half the time, about a quarter of the cost per row.
+PEER_ROW_WEIGHT = 0.25
 
 
 def user_vectors(current: DataFrame) -> DataFrame:
@@ -132,6 +138,47 @@ def recommendation_scores(cooc: DataFrame, ratings: DataFrame, users: DataFrame
     return parts.groupBy("user_id", "item_id").agg(F.sum("partial_score").alias("rec_score"))
 
 
+def peer_scores(weights: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(user_id, item_id, rec_score)`` from peer weights ``W[u,v]``: ``Σ_v W[u,v]·N[v,a]``."""
+    rows = ratings.select(F.col("user_id").alias("_v"), "item_id")
+    joined = weights.join(rows, "_v")
+    return joined.groupBy("user_id", "item_id").agg(F.sum("_w").alias("rec_score"))
+
+
+def scores_for_users(ratings: DataFrame, users: DataFrame, order: str = "auto") -> DataFrame:
+    """Scores of the requested users, computing ``R·(NᵀN)`` in the cheaper order.
+
+    ``R·(NᵀN) = (R·Nᵀ)·N``: the right-hand form joins the requested ratings to every
+    rating of the same item (peer weights ``W[u,v] = Σ_b s[u,b]·N[v,b]``) and then
+    to the peers' ratings, and never builds ``C``.  It is cheaper for a few users
+    and much dearer when many are requested or a very popular item makes everyone
+    a peer.  The order is chosen from measured row counts: building ``C`` costs
+    ``Σ_v n_v²`` pair rows; the peer form costs ``Σ raters(b)`` over the requested
+    ratings for ``W`` and ``Σ_{(u,v)∈W} n_v`` for the second join, whose rows are
+    cheaper (see ``PEER_ROW_WEIGHT``).  ``order`` can force ``"peers"`` or
+    ``"cooccurrence"``.
+    """
+    if order not in ("auto", "peers", "cooccurrence"):
+        raise ValueError("order must be 'auto', 'peers' or 'cooccurrence'")
+    ratings = ratings.select("user_id", "item_id", "score").checkpoint()
+    if order == "cooccurrence":
+        return recommendation_scores(cooccurrence(ratings), ratings, users)
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    pair_rows = per_user.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+    requested = restrict_users(ratings, users).checkpoint()
+    raters = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_r"))
+    weight_rows = requested.join(raters, "item_id").agg(F.sum("_r")).first()[0] or 0
+    if order == "peers" or weight_rows <= pair_rows:
+        peers = ratings.select(F.col("user_id").alias("_v"), "item_id")
+        weights = (requested.join(peers, "item_id").groupBy("user_id", "_v")
+                   .agg(F.sum("score").alias("_w")).checkpoint())
+        second_rows = (weights.join(per_user.withColumnRenamed("user_id", "_v"), "_v")
+                       .agg(F.sum("_n")).first()[0] or 0)
+        if order == "peers" or weight_rows + PEER_ROW_WEIGHT * second_rows <= pair_rows:
+            return peer_scores(weights, ratings)
+    return recommendation_scores(cooccurrence(ratings), requested)
+
+
 def recommend(scores: DataFrame, rated: DataFrame | None, k: int = 10) -> DataFrame:
     """Top ``k`` items per user by score (ties by lower item), dropping rated items.
 

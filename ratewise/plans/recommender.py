@@ -107,21 +107,23 @@ def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based score of every candidate item for the requested users."""
-    cur = _current(spark, data_dir)
-    return rec.recommendation_scores(rec.cooccurrence(cur), cur, _targets(spark, data_dir))
+    return rec.scores_for_users(_current(spark, data_dir), _targets(spark, data_dir))
 
 
 def recommend_for(current: DataFrame, users: DataFrame | None, k: int = 10) -> DataFrame:
     """Top-``k`` unrated items for ``users`` (everyone when ``None``).
 
-    Co-occurrence counts every user; scores come from the blocked product.  The
-    current ratings are checkpointed once, as the matrix, the size bounds and the
-    scored rows all read them.
+    Co-occurrence counts every user.  For requested users the cheaper of the two
+    multiplication orders is chosen from measured sizes; for everyone, scores come
+    from the blocked product.  The current ratings are checkpointed once, as every
+    path reads them several times.
     """
     current = current.select("user_id", "item_id", "score").checkpoint()
+    if users is not None:
+        scores = rec.scores_for_users(current, users)
+        return rec.recommend(scores, rec.restrict_users(current, users), k)
     cooc = rec.cooccurrence(current)
-    return blocked_scores(cooc, rec.restrict_users(current, users), k=k, exclude_rated=True,
-                          cooc_bounds=cooc_size_bounds(current))
+    return blocked_scores(cooc, current, k=k, exclude_rated=True, cooc_bounds=cooc_size_bounds(current))
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:

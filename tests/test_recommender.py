@@ -122,3 +122,14 @@ def test_item_ratings_is_the_inverse_of_user_vectors(spark):
     r = _ratings(spark)
     back = rec.item_ratings(rec.user_vectors(r)).select("user_id", "item_id", "score")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, r.collect()))
+
+
+def test_both_multiplication_orders_agree(spark):
+    r = spark.range(3000).select((F.col("id") % 97).alias("user_id"), ((F.col("id") * 31) % 211).alias("item_id"),
+                                 ((F.col("id") % 9) / 2.0).alias("score"))
+    r = r.unionByName(r.limit(50))
+    users = spark.createDataFrame([(3,), (5,), (96,), (1000,)], "user_id long")
+    orders = [sorted(map(tuple, rec.scores_for_users(r, users, order).collect()))
+              for order in ("peers", "cooccurrence", "auto")]
+    assert orders[0] == orders[1] == orders[2]
+    assert {u for u, _, _ in orders[0]} == {3, 5, 96}

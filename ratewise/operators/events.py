@@ -153,8 +153,13 @@ def distinct_raters_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users")))
 
 
-def score_median_approx(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per item: approximate median current score (rank error about n / accuracy)."""
+def score_median_approx(current: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per item: approximate median current score.
+
+    The rank error is about ``n / accuracy``; 1 000 keeps it ten times inside a 1%
+    tolerance while each group's sketch stays small, which matters with millions of
+    movies aggregated at once.
+    """
     return current.groupBy("item_id").agg(
         F.percentile_approx("score", 0.5, accuracy).alias("median_score"))
 

@@ -56,8 +56,11 @@ def hourly_flow_totals(records: DataFrame) -> DataFrame:
         F.sum("down_flow").alias("down_total"))
 
 
-def flow_quantiles_approx(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per normalised host: approximate 50th, 90th and 99th percentile of the total."""
+def flow_quantiles_approx(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per normalised host: approximate 50th, 90th and 99th percentile of the total.
+
+    Rank error about ``n / accuracy`` per host, from mergeable per-task sketches.
+    """
     complete = records.filter(F.col("host").isNotNull() & F.col("up_flow").isNotNull()
                               & F.col("down_flow").isNotNull())
     q = F.percentile_approx(F.col("up_flow") + F.col("down_flow"), [0.5, 0.9, 0.99], accuracy)

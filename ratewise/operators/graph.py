@@ -60,6 +60,8 @@ def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
     ensure_checkpoint_dir(spark)
     nodes = nodes.select("node").distinct().checkpoint()
     m = nodes.count()
+    if m == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_out"))
     trans = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint())

@@ -11,6 +11,7 @@ from ratewise.plans.matrix import transpose_matrix_text
 from ratewise.session import scratch_dir
 from ratewise.sources.matrix_text import matrix_cells, matrix_errors
 
+# A small matrix made up for the test: explicit zero, negative, repeated cell, trailing comma.
 EXAMPLE = ["1\t1_0,2_3,3_-1", "2\t1_1.50,3_5", "10\t2_7,2_8,"]
 
 
@@ -30,6 +31,7 @@ def test_transpose_example(spark):
 
 
 def test_malformed_lines_are_set_aside(spark):
+    # Matrix lines made up for the test, most deliberately malformed.
     lines = _lines(spark, ["1 1_2", "2\t", "3\t,,", "4\t1_2,5", "5\t1_2,_", "6\t_3", "7\t1_2\textra"])
     reasons = {r.line_id: r.reason for r in matrix_errors(lines).collect()}
     assert reasons == {0: "no_tab", 1: "no_cells", 2: "no_cells", 3: "bad_cell", 4: "bad_cell"}

@@ -95,9 +95,9 @@ def normalise_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
     Malformed lines are set aside in ``errors_out`` with their reason.
     Returns the typed rows ``(matrix_name, row_id, cells)``.
     """
-    matrix_errors(lines).write.mode("overwrite").parquet(errors_out)
+    matrix_errors(lines).write.mode("errorifexists").parquet(errors_out)
     rows = mx.matrix_rows(matrix_cells(lines))
-    write_matrix_text(rows, out, mode="overwrite")
+    write_matrix_text(rows, out, mode="errorifexists")
     return rows
 
 
@@ -114,7 +114,7 @@ def transpose_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
     if ``out`` exists.  Returns the written rows read back as
     ``(matrix_name, row_id, cells)`` with ``cells`` the rendered text.
     """
-    matrix_errors(lines).write.mode("overwrite").parquet(errors_out)
+    matrix_errors(lines).write.mode("errorifexists").parquet(errors_out)
     rows = mx.matrix_rows(mx.transpose(matrix_cells(lines)))
     write_matrix_text(rows, out, mode="errorifexists")
     return read_matrix_text(lines.sparkSession, out)

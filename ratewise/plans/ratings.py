@@ -107,7 +107,7 @@ def current_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.current_ratings(_ratings(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -122,7 +122,7 @@ def dedup_rating_events(spark: SparkSession, data_dir: str, dest: str | None = N
 def current_ratings(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Write (or replace) the current-ratings table; return it."""
     dest = dest or scratch_dir(spark, "current-ratings")
-    return write_table(current_of(spark, data_dir), dest)
+    return write_table(current_of(spark, data_dir), dest, mode="overwrite")
 
 
 def rating_event_checks(spark: SparkSession, data_dir: str) -> DataFrame:

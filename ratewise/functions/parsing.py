@@ -23,7 +23,7 @@ def _col(c) -> Column:
 def split_fields(c, sep_regex: str) -> Column:
     """Split text at every match of ``sep_regex`` and drop trailing empty parts.
 
-    This is the rule of the original line-oriented jobs: ``"a,,b,,"`` gives
+    This is the rule of the line-oriented text formats: ``"a,,b,,"`` gives
     ``["a", "", "b"]``, and a value made only of separators, or the empty string,
     gives no parts at all.  NULL stays NULL.
     """

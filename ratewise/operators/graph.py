@@ -16,34 +16,35 @@ from pyspark.sql import functions as F
 from ratewise.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node id reachable from each node.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction is enough).  Each round every node takes the smallest label among its
-    neighbours, then jumps to its label's label (pointer jumping), which shortens
-    long chains geometrically.  Labels only ever decrease and always name a node of
-    the same component, so the loop stops exactly when the labels are the minima.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either direction is
+    enough).  Every node points to a parent.  Each round a node looks up its parent's parent
+    and offers it to its neighbours and to their parents, so whole trees are hooked together
+    at once and long chains shorten geometrically.  Parents only ever decrease, and a round
+    that changes none proves that all nodes of a component share its smallest id; the loop
+    runs until then.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("_grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    parents = nodes.select("node", F.col("node").alias("parent")).distinct().checkpoint()
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        seen = parents.join(above, "parent").select("node", "parent", "top").checkpoint()
+        offers = (both.join(seen.select(F.col("node").alias("dst"), "top"), "dst")
+                  .groupBy(F.col("src").alias("node")).agg(F.min("top").alias("offer")))
+        offered = seen.join(offers, "node")
+        none = F.lit(None).cast(parents.schema["node"].dataType)
+        found = (seen.select("node", F.col("parent").alias("old"), F.col("top").alias("parent"))
+                 .union(offered.select("node", none, "offer"))
+                 .union(offered.select("parent", none, "offer"))
+                 .groupBy("node").agg(F.min("parent").alias("parent"), F.max("old").alias("old")).checkpoint())
+        parents = found.select("node", "parent")
+        if found.filter(F.col("parent") != F.col("old")).isEmpty():
+            return parents.withColumnRenamed("parent", "component")
 
 
 def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,

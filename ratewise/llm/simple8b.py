@@ -7,7 +7,8 @@ word is stored, so that readers decode any block alone or all of them at once.
 
 A file set is a Parquet dataset.  One row holds consecutive whole documents: their ids and
 ends, the packed ``words`` (little-endian) and the block ``offsets``.  ``part`` and ``row``
-number the rows in the order of the documents.
+number the rows in the order of the documents, and ``before`` counts the part's ids in
+earlier rows.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-_ROW = ("part int, row long, doc_ids array<{id_type}>, ends array<long>, n_ids long, words binary, offsets array<long>")
+_ROW = "part int, row long, before long, n_ids long, doc_ids array<{id_type}>, ends array<long>, words binary, offsets array<long>"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id",
@@ -114,7 +115,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
               .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row = TaskContext.get().partitionId(), 0
+        part, row, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
             firsts, size = [0], 0
@@ -131,12 +132,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                 words, offsets = pack(ids)
                 ends = np.cumsum(counts + 1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([row]),
-                    pa.ListArray.from_arrays([0, b - a], batch.column(0).slice(a, b - a)),
-                    pa.array([ends.tolist()]), pa.array([len(ids)]), pa.array([words.astype("<u8").tobytes()]),
-                    pa.array([offsets.tolist()])],
-                    ["part", "row", "doc_ids", "ends", "n_ids", "words", "offsets"])
-                row += 1
+                    pa.array([part], pa.int32()), pa.array([row]), pa.array([before]), pa.array([len(ids)]),
+                    pa.ListArray.from_arrays([0, b - a], batch.column(0).slice(a, b - a)), pa.array([ends.tolist()]),
+                    pa.array([words.astype("<u8").tobytes()]), pa.array([offsets.tolist()])],
+                    ["part", "row", "before", "n_ids", "doc_ids", "ends", "words", "offsets"])
+                row, before = row + 1, before + len(ids)
 
     ranged.mapInArrow(packed, _ROW.format(id_type=id_type.simpleString())).write.parquet(path)
 
@@ -144,13 +144,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The file set's rows with ``first``: the number of ids in all rows before."""
     rows = spark.read.parquet(path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task that wrote
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("_n")).select(
-        "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = (rows.select("part", "row", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("_inside"))
-              .join(parts, "part").select("part", "row", (F.col("_before") + F.col("_inside")).alias("first")))
-    return rows.join(firsts, ["part", "row"])
+        "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    # One row for each task that wrote, so the join needs no shuffle of the words.
+    return rows.join(F.broadcast(parts), "part").withColumn("first", F.col("_earlier") + F.col("before")).drop("_earlier")
 
 
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ import functools
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, count
 
 import numpy as np
 import pandas as pd
@@ -60,23 +60,33 @@ def cuts_at_space(config: dict) -> bool:
                         for t in config.get("added_tokens") or []))
 
 
+class _Slots(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = slot = len(self)
+        return slot
+
+
 class WordEncoder:
-    """Encodes texts without added special tokens, remembering up to ``max_words`` words.
+    """Encodes texts without added special tokens, remembering about ``max_words`` words.
 
     When the memory is full, words used only once since the last clean-up are forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000, group_size: int = 2_000_000):
+    def __init__(self, path: str, max_words: int = 800_000, group_size: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             self.by_word = cuts_at_space(json.load(file))
         self.max_words, self.group_size = max_words, group_size
-        self._forget_all()
-
-    def _forget_all(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.slots = _Slots()
         self.ids, self.sizes, self.uses = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _forget_rare(self) -> None:
@@ -85,30 +95,28 @@ class WordEncoder:
             kept = self.uses > np.median(self.uses[kept])
         self.ids = self.ids[np.repeat(kept, self.sizes)]
         self.sizes, self.uses = self.sizes[kept], np.zeros(kept.sum(), np.int64)
-        moved = (np.cumsum(kept) - 1).tolist()
-        self.slots = {w: moved[k] for w, k in self.slots.items() if kept[k]}
+        words, self.slots = compress(self.slots, kept.tolist()), _Slots()
+        self.slots.update(zip(words, count()))
 
     def _learn(self, words: list[str]) -> None:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, ids), np.int64, len(ids)))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32))
-        self.uses = np.append(self.uses, np.zeros(len(ids), np.int64))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, sizes.sum())
+        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def _look_up(self, group: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
         """Text number and memory slot of every word of a group of pieces."""
-        found = [_WORD.findall(piece) for _, piece in group]
-        words = list(chain.from_iterable(found))
-        new = set(words).difference(self.slots)
-        if len(self.slots) + len(new) > self.max_words:
+        if len(self.slots) > self.max_words:
             self._forget_rare()
-            new = set(words).difference(self.slots)
-        if new:
-            self._learn(list(new))
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        found = [_WORD.findall(piece) for _, piece in group]
+        sizes = list(map(len, found))
+        slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(found)), np.int64, sum(sizes))
+        if self.slots.new:
+            self._learn(self.slots.new)
+            self.slots.new = []
         self.uses += np.bincount(slots, minlength=len(self.uses))
-        return np.repeat([n for n, _ in group], [len(f) for f in found]), slots
+        return np.repeat([n for n, _ in group], sizes), slots
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""

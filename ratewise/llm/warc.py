@@ -97,9 +97,11 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of files written by :func:`write_warc`, with all columns."""
-    record = spark.read.option("lineSep", VERSION).text(path).filter("value != ''")
+    # No block has this: text blocks have no carriage return, and metadata lines start with other names.
+    start = f"{VERSION}{FIELDS['warc_type']}: "
+    record = spark.read.option("lineSep", start).text(path).filter("value != ''")
     split = F.instr("value", "\r\n\r\n")
-    parts = record.select(F.concat(F.lit("\r\n"), F.left("value", split)).alias("headers"),
+    parts = record.select(F.concat(F.lit("\r\n" + start.removeprefix(VERSION)), F.left("value", split)).alias("headers"),
                           F.substring("value", split + 4, F.length("value") - split - 7).alias("block"))
     columns = [F.regexp_extract("headers", f"\r\n{header}: ([^\r\n]*)", 1)
                .cast("long" if name == "content_length" else "string").alias(name) for name, header in FIELDS.items()]

@@ -85,7 +85,7 @@ class QualityModel:
         return scored(whole_text(text_column))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_per_row: int = 20,
+def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_per_row: int = 5,
                     penalty: float = 1e-3, seed: int = 7) -> QualityModel:
     """Fit the pairwise model on labelled feature rows by Newton's method.
 

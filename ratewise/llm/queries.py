@@ -44,9 +44,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "shards")
     sharding.write_shards(read_table(spark, data_dir, "documents"), path, "doc_id", SHARDS)
     text = whole_text()
-    return sharding.read_shards(spark, path).select(
-        "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+    return sharding.read_shards(spark, path, [
+        F.col("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
+    ]).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

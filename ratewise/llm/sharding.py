@@ -56,17 +56,22 @@ def write_shards(rows: DataFrame, path: str, key_column: str, shards: int) -> No
      .write.partitionBy(shard).parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, columns: list[Column] | None = None) -> DataFrame:
     """The rows written by :func:`write_shards`, then the shard column and ``slot``.
 
+    ``columns`` are expressions over the stored columns, all columns by default.  Numbering
+    shuffles what they return, so leave long texts out where their digest is enough.
     ``slot`` counts the rows of a shard from 0 without gaps: files in order of their name,
     rows in order within the file.  It gets a trailing ``_`` if the rows had such a column.
     """
     stored = spark.read.parquet(path)
     shard = stored.columns[-1]
-    file, row, first, slot = (free_name(stored, c) for c in ("file", "row", "first_slot", "slot"))
-    placed = stored.withColumns({file: F.col("_metadata.file_path"), row: F.col("_metadata.row_index")})
+    chosen = stored.select(*(columns if columns is not None else stored.columns[:-1]))
+    names = chosen.columns
+    file, row, first, slot = (free_name(chosen, c) for c in ("file", "row", "first_slot", "slot"))
+    placed = stored.select(*(columns if columns is not None else names), shard,
+                           F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
     sizes = placed.groupBy(shard, file).agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy(shard).orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select(file, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(first))
-    return placed.join(firsts, file).select(*stored.columns, (F.col(first) + F.col(row)).alias(slot))
+    return placed.join(firsts, file).select(*names, shard, (F.col(first) + F.col(row)).alias(slot))

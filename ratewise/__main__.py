@@ -44,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--mode", default="errorifexists", help="save mode for --out")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="master URL when no session is configured")
+    words = sub.add_parser("count-words", help="count the words of a folder of text files")
+    words.add_argument("input", help="folder to read, with its subfolders")
+    words.add_argument("output", help="new folder for word<TAB>count lines")
+    words.add_argument("--master", default=None, help="master URL when no session is configured")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -52,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(registry[name]) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in registry:
+    if args.command == "run" and args.job not in registry:
         print(f"unknown job {args.job!r}; try 'list'", file=sys.stderr)
         return 2
     from pyspark.sql import SparkSession
@@ -63,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         spark = SparkSession.builder.getOrCreate()
         ensure_checkpoint_dir(spark)
+    if args.command == "count-words":
+        text.count_words_in_files(spark, args.input, args.output)
+        return 0
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode(args.mode).parquet(args.out)

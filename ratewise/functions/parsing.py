@@ -28,7 +28,7 @@ def split_fields(c, sep_regex: str) -> Column:
     gives no parts at all.  NULL stays NULL.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, f"(?:{sep_regex})+$", "")
+    trimmed = F.regexp_replace(c, rf"(?:{sep_regex})+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, sep_regex, -1))
 
@@ -46,20 +46,22 @@ def strict_double(c) -> Column:
     return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
-
 def render_double(c) -> Column:
     """Render a double as the shortest decimal that reads back to it.
 
     At least one fractional digit is kept: 5 gives ``5.0``, 4.5 gives ``4.5``.
-    Spark's own rendering is used where it is plain; values it would write in
-    scientific notation are written out through a decimal instead.
+    Values that Spark would write in scientific notation are written out by moving the
+    decimal point in their text, so no digit is lost and no value is out of range.
     """
     c = _col(c)
     plain = c.cast("string")
-    as_decimal = c.cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        plain.contains("E") & as_decimal.isNotNull(), trimmed).otherwise(plain)
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, power = F.regexp_extract(plain, parts, 1), F.regexp_extract(plain, parts, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(plain, parts, 2), F.regexp_replace(F.regexp_extract(plain, parts, 3), "0+$", ""))
+    fraction = F.substr(digits, power + 2)
+    large = F.concat(sign, F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~plain.contains("E"), plain).when(power >= 0, large).otherwise(small)
 
 
 def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:

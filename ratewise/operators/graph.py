@@ -48,14 +48,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
-                tol: float = 1e-8, max_rounds: int = 200) -> DataFrame:
+                tol: float = 1e-4) -> DataFrame:
     """``(node, rank)``: stationary distribution of a damped weighted random walk.
 
     ``weights`` has ``src``, ``dst`` and a positive ``w`` (no self loops).  From a
     node the walk follows an edge with probability proportional to its weight; a
     node without edges jumps to a uniformly random node.  With probability
-    ``1 - damping`` it teleports uniformly.  Power iteration stops when the total
-    change of the rank vector falls below ``tol``.
+    ``1 - damping`` it teleports uniformly.  Power iteration stops when no node's rank
+    changes by more than the share ``tol`` of it.  A round shrinks all changes by
+    ``damping`` and ranks have a lower bound, so that point is always reached.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -68,7 +69,7 @@ def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
              .checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / m)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dangling = (ranks.join(has_out, "node", "left").filter(F.col("_has_out").isNull())
                     .agg(F.sum("rank")).first()[0] or 0.0)
         flow = (trans.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -78,8 +79,7 @@ def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
                .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
                .checkpoint())
         delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
         ranks = new
-        if delta < tol:
-            break
-    return ranks
+        if delta <= tol:
+            return ranks

@@ -110,9 +110,10 @@ def cooccurrence(rows: DataFrame, group: str = "user_id", row_key: str | None =
     """
     pairs = group_pairs(rows, group, "item_id", row_key=row_key, block_rows=block_rows, upper=True)
     upper = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("cnt"))
-    lower = upper.filter(F.col("item_a") != F.col("item_b")).select(
+    cell, mirrored = F.struct("item_a", "item_b", "cnt"), F.struct(
         F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "cnt")
-    return upper.unionByName(lower)
+    both = F.when(F.col("item_a") == F.col("item_b"), F.array(cell)).otherwise(F.array(cell, mirrored))
+    return upper.select(F.inline(both))
 
 
 def restrict_users(ratings: DataFrame, users: DataFrame | None) -> DataFrame:

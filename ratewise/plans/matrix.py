@@ -9,6 +9,7 @@ from ratewise.operators import matrix as mx
 from ratewise.session import scratch_dir
 from ratewise.sources.matrix_text import matrix_cells, matrix_errors
 from ratewise.sources.tables import read_table
+from ratewise.sources.text_files import refuse_existing
 
 # Cells of valid matrix lines in SQL, with the malformed-line rules.
 MATRIX_PARSE_SQL = r"""
@@ -77,16 +78,16 @@ def write_matrix_text(rows: DataFrame, out: str, mode: str = "errorifexists") ->
     """Write ``row<TAB>col_val,...`` lines, one folder per matrix, rows in label order."""
     text = rows.select("matrix_name", "row_id",
                        F.concat(F.col("row_id"), F.lit("\t"), mx.render_cells("cells")).alias("value"))
-    (text.repartition("matrix_name").sortWithinPartitions("matrix_name", "row_id")
+    (text.repartitionByRange("matrix_name", "row_id").sortWithinPartitions("matrix_name", "row_id")
      .select("matrix_name", "value").write.mode(mode).partitionBy("matrix_name").text(out))
 
 
 def read_matrix_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read matrix text written by :func:`write_matrix_text` as ``(matrix_name, row_id, cells)``."""
-    raw = spark.read.text(folder)
+    raw = spark.read.schema("value string, matrix_name string").text(folder)
     tab = F.locate("\t", "value")
     return raw.select("matrix_name", F.substring("value", 1, tab - 1).alias("row_id"),
-                      F.substring("value", tab + 1, 1 << 30).alias("cells"))
+                      F.substr(F.col("value"), tab + 1).alias("cells"))
 
 
 def normalise_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFrame:
@@ -95,6 +96,7 @@ def normalise_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
     Malformed lines are set aside in ``errors_out`` with their reason.
     Returns the typed rows ``(matrix_name, row_id, cells)``.
     """
+    refuse_existing(lines.sparkSession, out)
     matrix_errors(lines).write.mode("errorifexists").parquet(errors_out)
     rows = mx.matrix_rows(matrix_cells(lines))
     write_matrix_text(rows, out, mode="errorifexists")
@@ -114,6 +116,7 @@ def transpose_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFr
     if ``out`` exists.  Returns the written rows read back as
     ``(matrix_name, row_id, cells)`` with ``cells`` the rendered text.
     """
+    refuse_existing(lines.sparkSession, out)
     matrix_errors(lines).write.mode("errorifexists").parquet(errors_out)
     rows = mx.matrix_rows(mx.transpose(matrix_cells(lines)))
     write_matrix_text(rows, out, mode="errorifexists")

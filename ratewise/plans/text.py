@@ -111,8 +111,8 @@ def count_words_in_files(spark: SparkSession, input_folder: str, output_folder:
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Type ``word<TAB>count`` lines; the word is everything before the last tab."""
     raw = spark.read.text(folder)
-    return raw.select(F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 1).alias("word"),
-                      F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 2).cast("bigint").alias("cnt"))
+    return raw.select(F.regexp_extract("value", r"(?s)^(.*)\t(-?[0-9]+)\z", 1).alias("word"),
+                      F.regexp_extract("value", r"(?s)^(.*)\t(-?[0-9]+)\z", 2).cast("bigint").alias("cnt"))
 
 
 def word_count_of_folder(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_flow_by_phone(spark: SparkSession, landing: str, table_path: str, che
     totals = fl.flow_by_phone(read_landing(spark, landing, RECORD_SCHEMA))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, _replace_phones, f"batch-{batch_id}")
+        table.apply(batch, _replace_phones, batch_id)
 
     run(totals, publish, checkpoint, "update", available_now=available_now)
     return table

@@ -34,7 +34,7 @@ def stream_word_counts(spark: SparkSession, landing: str, table_path: str, check
     counts = tx.word_count(tx.tokenize(lines, "line"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch.select("word", F.col("cnt").cast("bigint")), _replace_counts, f"batch-{batch_id}")
+        table.apply(batch.select("word", F.col("cnt").cast("bigint")), _replace_counts, batch_id)
 
     run(counts, publish, checkpoint, "update", available_now=available_now, name=None)
     return table

@@ -6,10 +6,13 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
 from ratewise.operators import text as tx
 from ratewise.session import scratch_dir
+from ratewise.sources.keyed_table import KeyedTable
 from ratewise.streaming import ratings as rs
 from ratewise.streaming import text as ts
 
@@ -116,3 +119,39 @@ def test_file_ingest_lands_each_file_once_across_restarts(spark):
     ratings, quarantine = us.read_landed(spark, f"{root}/out")
     assert sorted(map(tuple, ratings.collect())) == sorted(map(tuple, valid_ratings(df).collect()))
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_score", "bad_user", "too_few_fields"]
+
+
+@pytest.mark.parametrize("stopped_at", [1, 2, 3])
+def test_refreshed_lists_survive_a_stop_inside_a_batch(spark, monkeypatch, stopped_at):
+    t = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    # Made-up events over four users and four movies.
+    rows = [(i, u, it, float(1 + (u * it) % 5), "rate", t, t, None)
+            for i, (u, it) in enumerate([(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 3), (4, 4), (4, 1)], start=1)]
+    landing, root = scratch_dir(spark, "landing"), scratch_dir(spark, "recs")
+    _land(spark, _events(spark, rows), landing)
+    apply, calls = KeyedTable.apply, []
+
+    def stopping(self, *args):
+        calls.append(self.path)
+        if len(calls) == stopped_at:
+            raise RuntimeError("stopped for the test")
+        apply(self, *args)
+
+    monkeypatch.setattr(KeyedTable, "apply", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        rs.stream_refresh_recommendations(spark, landing, f"{root}/t", f"{root}/cp", k=2, buckets=2)
+    served = rs.stream_refresh_recommendations(spark, landing, f"{root}/t", f"{root}/cp", k=2, buckets=2)
+    cur = ev.current_ratings(_events(spark, rows))
+    expected = rec.recommend(rec.recommendation_scores(rec.cooccurrence(cur), cur), cur, 2)
+    assert sorted(map(tuple, served.read().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_events_that_arrive_days_late_still_count(spark):
+    t = dt.datetime(2024, 3, 10, 10, 15, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+    landing, root = scratch_dir(spark, "landing"), scratch_dir(spark, "hourly")
+    # Made-up events whose files arrive out of order.
+    for i, arrived in enumerate([t, t + 9 * day, t + day]):
+        _land(spark, _events(spark, [(i, i, 10, 4.0, "rate", t, arrived, "web")]), landing)
+        table = rs.stream_item_hourly_counts(spark, landing, f"{root}/t", f"{root}/cp", buckets=1)
+    assert [r.rates for r in table.read().collect()] == [3]

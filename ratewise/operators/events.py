@@ -13,7 +13,7 @@ which no single popular movie or heavy user can make hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.labels import normalise_client, trim_space
@@ -29,15 +29,19 @@ def dedup_events(ratings: DataFrame) -> DataFrame:
     return ratings.select(*EVENT_COLUMNS).dropDuplicates(["rating_id"])
 
 
+def counting_events(ratings: DataFrame) -> DataFrame:
+    """The events that can set or end a rating: ``rate`` with a score, and ``unrate``."""
+    return ratings.filter(F.col("action").isin("rate", "unrate")
+                          & ~((F.col("action") == "rate") & F.col("score").isNull()))
+
+
 def decisive_events(ratings: DataFrame) -> DataFrame:
     """The deciding event of every (user, item) pair, withdrawals included.
 
     Only ``rate`` events with a score and ``unrate`` events take part.  Columns:
     ``user_id, item_id, score, rated_at, rating_id, action``.
     """
-    valid = ratings.filter(F.col("action").isin("rate", "unrate")
-                           & ~((F.col("action") == "rate") & F.col("score").isNull()))
-    latest = valid.groupBy("user_id", "item_id").agg(
+    latest = counting_events(ratings).groupBy("user_id", "item_id").agg(
         F.max(F.struct("rated_at", "rating_id", "action", "score")).alias("_d"))
     return latest.select("user_id", "item_id", F.col("_d.score").alias("score"),
                          F.col("_d.rated_at").alias("rated_at"), F.col("_d.rating_id").alias("rating_id"),
@@ -49,6 +53,21 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return decisive_events(ratings).filter(F.col("action") == "rate").select(*CURRENT_COLUMNS)
 
 
+def rating_periods(ratings: DataFrame) -> DataFrame:
+    """Every rating that ever held, with the time from which and until which it did.
+
+    A rating holds until the pair's next event, whichever it is; ``valid_to`` is NULL
+    while it still holds.  Of events at the same time only the one with the largest
+    ``rating_id`` counts.
+    """
+    pair = ["user_id", "item_id"]
+    events = counting_events(ratings).groupBy(*pair, F.col("rated_at").alias("valid_from")).agg(
+        F.max(F.struct("rating_id", "action", "score")).alias("_d"))
+    following = F.lead("valid_from").over(Window.partitionBy(*pair).orderBy("valid_from"))
+    return (events.withColumn("valid_to", following).filter(F.col("_d.action") == "rate")
+            .select(*pair, "valid_from", "valid_to", F.col("_d.score").alias("score"), F.col("_d.rating_id").alias("rating_id")))
+
+
 def event_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(rating_id, reason)`` for every rule each distinct event breaks.
 

@@ -192,6 +192,23 @@ def recommend(scores: DataFrame, rated: DataFrame | None, k: int = 10) -> DataFr
     return ranked.select("user_id", "item_id", "rec_score", "rec_rank")
 
 
+def explanations(lists: DataFrame, cooc: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` rated items that add most to each recommended item's score.
+
+    ``lists`` holds recommended items and ``ratings`` the same users' current ratings.
+    Only pairs of a recommended and a rated item are looked up in the co-occurrence matrix.
+    """
+    reasons = (lists.select("user_id", "item_id", "rec_rank")
+               .join(ratings.select("user_id", F.col("item_id").alias("via_item_id"), "score"), "user_id")
+               .join(cooc.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("via_item_id"), "cnt"),
+                     ["item_id", "via_item_id"])
+               .withColumn("contribution", F.col("cnt") * F.col("score")).filter("contribution > 0"))
+    best = top_k_per_group(reasons, ["user_id", "item_id"], k, [F.desc("contribution"), "via_item_id"], "reason_rank")
+    titles = movies.select(F.col("item_id").alias("via_item_id"), F.col("title").alias("via_title"))
+    return best.join(titles, "via_item_id", "left").select(
+        "user_id", "item_id", "rec_rank", "via_item_id", "via_title", "contribution", "reason_rank")
+
+
 def similar_items(cooc: DataFrame, k: int = 10) -> DataFrame:
     """For each item, the ``k`` other items most often co-rated with it."""
     off = cooc.filter(F.col("item_a") != F.col("item_b")).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.tokens import line_tokens, physical_lines
-from ratewise.operators.ordering import top_k, with_positions
+from ratewise.operators.ordering import attach_totals, top_k, top_k_per_group, with_positions
 
 
 def _tokens_of(c):
@@ -60,6 +60,19 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, k, [F.desc("cnt"), F.asc("word")], "rank").select("word", "cnt", "rank")
 
 
+def file_keywords(counts: DataFrame, n_files: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that best tell it from the others.
+
+    ``counts`` has ``file_name, word, cnt`` and ``n_files`` one row.  A word weighs its
+    count times the logarithm of all files over the files that hold it, so words of every
+    file never appear.  Weights are compared to ten decimals; ties go to the lower word.
+    """
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weighed = (attach_totals(counts.join(files, "word"), n_files).filter(F.col("files") < F.col("n_files"))
+               .select("file_name", "word", "cnt", (F.col("cnt") * F.ln(F.col("n_files") / F.col("files"))).alias("weight")))
+    return top_k_per_group(weighed, ["file_name"], k, [F.round("weight", 10).desc(), F.col("word")])
+
+
 def distinct_words_approx(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (one row)."""
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))

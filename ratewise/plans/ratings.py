@@ -26,6 +26,15 @@ DEDUP_RATING_EVENTS_SQL = """
 SELECT DISTINCT rating_id, user_id, item_id, score, action, rated_at, ingested_at, client FROM ratings
 """
 
+RATING_HISTORY_SQL = """
+WITH e AS (
+  SELECT user_id, item_id, rated_at, rating_id, action, score FROM ratings
+  WHERE action IN ('rate', 'unrate') AND NOT (action = 'rate' AND score IS NULL)
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id, rated_at ORDER BY rating_id DESC) = 1),
+p AS (SELECT *, lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to FROM e)
+SELECT user_id, item_id, rated_at AS valid_from, valid_to, score, rating_id FROM p WHERE action = 'rate'
+"""
+
 RATING_EVENT_CHECKS_SQL = """
 WITH e AS (SELECT DISTINCT rating_id, item_id, score, action, rated_at, ingested_at FROM ratings)
 SELECT rating_id, 'null_score' AS reason FROM e WHERE action = 'rate' AND score IS NULL
@@ -113,6 +122,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def rating_history(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Write every rating with the period in which it held; return the table."""
+    periods = ev.rating_periods(read_table(spark, data_dir, "ratings"))
+    return write_table(periods, dest or scratch_dir(spark, "rating-history"))
+
+
 def dedup_rating_events(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Write the event log with duplicate deliveries removed; return the table."""
     dest = dest or scratch_dir(spark, "rating-events")

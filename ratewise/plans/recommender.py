@@ -60,6 +60,14 @@ FROM s WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = s.user_id AND r.item_
 QUALIFY rec_rank <= 10
 """
 
+RECOMMENDATION_EXPLANATIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM ({PARTIAL_SCORES_SQL}))
+SELECT r.user_id, r.item_id, r.rec_rank, p.via_item_id, m.title AS via_title, p.partial_score AS contribution,
+       CAST(row_number() OVER (PARTITION BY r.user_id, r.item_id ORDER BY p.partial_score DESC, p.via_item_id) AS INTEGER) AS reason_rank
+FROM ({RECOMMEND_SQL}) r JOIN p USING (user_id, item_id) LEFT JOIN movies m ON m.item_id = p.via_item_id
+WHERE p.partial_score > 0 QUALIFY reason_rank <= 3
+"""
+
 SIMILAR_ITEMS_SQL = f"""
 SELECT item_a AS item_id, item_b AS similar_item_id, cnt,
        CAST(row_number() OVER (PARTITION BY item_a ORDER BY cnt DESC, item_b) AS INTEGER) AS rank
@@ -154,3 +162,11 @@ def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs co-rated by at least 1% of users, without the full matrix."""
     return rec.heavy_pairs_approx(_current(spark, data_dir))
+
+
+def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommended movie, the rated movies that speak most for it."""
+    current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()
+    users = _targets(spark, data_dir)
+    return rec.explanations(recommend_for(current, users), rec.cooccurrence(current), rec.restrict_users(current, users),
+                            read_table(spark, data_dir, "movies"))

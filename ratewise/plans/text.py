@@ -47,6 +47,16 @@ SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM ({TOKENS_S
 """
 
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT * FROM ({WORD_COUNT_BY_FILE_SQL}) WHERE word <> ''),
+     f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+     n AS (SELECT count(DISTINCT file_name) AS n FROM text_lines)
+SELECT file_name, word, cnt, cnt * ln(n / files) AS weight,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(cnt * ln(n / files), 10) DESC, encode(word)) AS INTEGER) AS rank
+FROM c JOIN f USING (word), n WHERE files < n QUALIFY rank <= 10
+"""
+
+
 def text_tokens(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Token rows of the ``text_lines`` table, with the ``keep`` columns."""
     lines = read_table(spark, data_dir, "text_lines")
@@ -118,3 +128,10 @@ def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_of_folder(spark: SparkSession, input_folder: str) -> DataFrame:
     """Run the word-count program on a folder into a fresh output folder."""
     return count_words_in_files(spark, input_folder, scratch_dir(spark, "word-count"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best tell each file from the others."""
+    counts = ops.word_count_by_file(text_tokens(spark, data_dir, ["file_name"]).filter("word != ''"))
+    n_files = read_table(spark, data_dir, "text_lines").agg(F.count_distinct("file_name").alias("n_files"))
+    return ops.file_keywords(counts, n_files)

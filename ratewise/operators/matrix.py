@@ -44,3 +44,19 @@ def matrix_stats(cells: DataFrame) -> DataFrame:
     cols = cells.select("matrix_name", "col_id").distinct().groupBy("matrix_name").agg(
         F.count(F.lit(1)).alias("n_cols"))
     return per_rows.join(cols, "matrix_name").select("matrix_name", "n_rows", "n_cols", "n_cells")
+
+
+def multiply(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(left_name, right_name, row_id, col_id, val)``: the product of each pair of matrices.
+
+    ``cells`` has numeric values; repeated cells add up.  ``pairs`` names the matrices to
+    multiply.  A cell of the product is there if any of its terms is, even if they sum to 0.
+    """
+    cells = cells.groupBy("matrix_name", "row_id", "col_id").agg(F.sum("val").alias("val"))
+    left = pairs.join(cells.select(F.col("matrix_name").alias("left_name"), "row_id", F.col("col_id").alias("inner_id"),
+                                   F.col("val").alias("left_val")), "left_name")
+    right = pairs.join(cells.select(F.col("matrix_name").alias("right_name"), F.col("row_id").alias("inner_id"), "col_id",
+                                    F.col("val").alias("right_val")), "right_name")
+    return (left.join(right, ["left_name", "right_name", "inner_id"])
+            .groupBy("left_name", "right_name", "row_id", "col_id")
+            .agg(F.sum(F.col("left_val") * F.col("right_val")).alias("val")))

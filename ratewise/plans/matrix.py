@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.parsing import render_double, strict_double
 from ratewise.operators import matrix as mx
+from ratewise.operators.ordering import with_positions
 from ratewise.session import scratch_dir
 from ratewise.sources.matrix_text import matrix_cells, matrix_errors
 from ratewise.sources.tables import read_table
@@ -54,6 +56,18 @@ SELECT matrix_name, col_id AS row_id,
 FROM ({LOAD_SPARSE_MATRIX_SQL}) GROUP BY matrix_name, col_id
 """
 
+MATRIX_MULTIPLY_JOB_SQL = rf"""
+WITH v AS (SELECT * FROM ({MATRIX_PARSE_SQL}) WHERE reason IS NULL AND len(list_filter(parts, lambda x:
+             NOT regexp_full_match(x[2], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'))) = 0),
+     c AS (SELECT matrix_name, row_id, p[1] AS col_id, CAST(trim(p[2]) AS DOUBLE) AS val
+           FROM (SELECT matrix_name, row_id, unnest(parts) AS p FROM v)),
+     n AS (SELECT matrix_name AS left_name, lead(matrix_name) OVER (ORDER BY encode(matrix_name)) AS right_name
+           FROM (SELECT DISTINCT matrix_name FROM c))
+SELECT left_name, right_name, l.row_id, r.col_id, sum(l.val * r.val) AS val
+FROM n JOIN c l ON l.matrix_name = left_name JOIN c r ON r.matrix_name = right_name AND r.row_id = l.col_id
+GROUP BY ALL
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "matrix_lines")
@@ -127,3 +141,32 @@ def matrix_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix transposed and written as text, one line per column."""
     root = scratch_dir(spark, "transpose")
     return transpose_matrix_text(_lines(spark, data_dir), f"{root}/transposed", f"{root}/errors")
+
+
+def multiply_matrix_text(lines: DataFrame, out: str, errors_out: str) -> DataFrame:
+    """Multiply each matrix by the next one in order of their names and write the products.
+
+    A product is matrix text in a folder of its own, named by its two factors.  Malformed
+    lines, also those with a value that is no number, are set aside with their reason; the
+    job fails without writing if ``out`` exists.  Returns the products' cells.
+    """
+    refuse_existing(lines.sparkSession, out)
+    matrix_errors(lines, numeric=True).write.mode("errorifexists").parquet(errors_out)
+    cells = matrix_cells(lines, numeric=True).withColumn("val", strict_double("val"))
+    names = with_positions(cells.select("matrix_name").distinct(), ["matrix_name"])
+    pairs = names.select(F.col("matrix_name").alias("left_name"), (F.col("pos") + 1).alias("pos")).join(
+        names.withColumnRenamed("matrix_name", "right_name"), "pos").drop("pos")
+    products = mx.multiply(cells, pairs).checkpoint()
+    text = (products.withColumn("val", render_double("val")).groupBy("left_name", "right_name", "row_id")
+            .agg(F.sort_array(F.collect_list(F.struct("col_id", "val"))).alias("cells"))
+            .select("left_name", "right_name", "row_id", F.concat("row_id", F.lit("\t"), mx.render_cells("cells")).alias("value")))
+    order = ["left_name", "right_name", "row_id"]
+    (text.repartitionByRange(*order).sortWithinPartitions(*order).drop("row_id")
+     .write.partitionBy("left_name", "right_name").text(out))
+    return products
+
+
+def matrix_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of neighbouring matrices, written as matrix text."""
+    root = scratch_dir(spark, "products")
+    return multiply_matrix_text(_lines(spark, data_dir), f"{root}/products", f"{root}/errors")

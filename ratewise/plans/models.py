@@ -47,12 +47,12 @@ FROM n LEFT JOIN h USING (user_id)
 """
 
 
-def _split(spark: SparkSession, data_dir: str, cut: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ratings = read_table(spark, data_dir, "ratings")
+def _split(spark: SparkSession, data_dir: str, cut: str, table: str = "ratings") -> tuple[DataFrame, DataFrame]:
+    ratings = read_table(spark, data_dir, table)
     cut_c = instant(cut)
     train = ev.current_ratings(ratings.filter(F.col("rated_at") < cut_c))
     later = ev.current_ratings(ratings).filter(F.col("rated_at") >= cut_c)
-    return ratings, train, later
+    return train, later
 
 
 def choose_bias_model(train: DataFrame, cut: str) -> float:
@@ -71,13 +71,13 @@ def choose_bias_model(train: DataFrame, cut: str) -> float:
 
 
 def score_prediction_model(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
-    """Predict every rating that became current after the cut from earlier ratings.
+    """Predict every panel rating that became current after the cut from earlier ones.
 
     The model is the mean plus regularised user and item offsets, with the
     regularisation chosen on a time-ordered validation slice of the training data.
     Returns ``(user_id, item_id, score, predicted)`` for each test pair.
     """
-    _, train, later = _split(spark, data_dir, cut)
+    train, later = _split(spark, data_dir, cut, "panel_ratings")
     train = train.checkpoint()
     reg = choose_bias_model(train, cut)
     mu, ub, ib = md.fit_biases(train, reg, reg)
@@ -106,7 +106,8 @@ def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cut: str = C
     current in training.  Users: requested users with both a training and a test
     rating.  Returns ``(user_id, n_test, hits, precision)``, precision = hits / k.
     """
-    _, train, later = _split(spark, data_dir, cut)
+    train, later = _split(spark, data_dir, cut)
+    train = train.checkpoint()
     test = (later.filter(F.col("score") >= liked).select("user_id", "item_id")
             .join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"))
     targets = read_table(spark, data_dir, "target_users").select("user_id").distinct()

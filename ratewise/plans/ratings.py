@@ -57,12 +57,18 @@ SELECT c.item_id, m.title, count(*) AS n_ratings, avg(c.score) AS mean_score
 FROM ({CURRENT_RATINGS_SQL}) c LEFT JOIN movies m USING (item_id) GROUP BY c.item_id, m.title
 """
 
-GENRES_SQL = """
+
+def genres_sql(catalog: str) -> str:
+    """SQL of the genres of each movie in ``catalog`` (a table or common table expression)."""
+    return f"""
 SELECT DISTINCT item_id, g AS genre FROM (
-  SELECT item_id, unnest(string_split(genres, '|')) AS g FROM movies
+  SELECT item_id, unnest(string_split(genres, '|')) AS g FROM {catalog}
   WHERE genres IS NOT NULL AND genres <> '(no genres listed)') WHERE g <> ''
 """
 
+
+GENRES_SQL = genres_sql("movies")
+
 GENRE_RATING_STATS_SQL = f"""
 SELECT g.genre, count(DISTINCT c.item_id) AS n_movies, count(*) AS n_ratings, avg(c.score) AS mean_score
 FROM ({CURRENT_RATINGS_SQL}) c JOIN ({GENRES_SQL}) g USING (item_id) GROUP BY g.genre

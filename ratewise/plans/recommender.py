@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
+from ratewise.operators import fallbacks
 from ratewise.operators.blocked import blocked_scores, cooc_size_bounds
-from ratewise.plans.ratings import CURRENT_RATINGS_SQL, write_table
+from ratewise.plans.ratings import CURRENT_RATINGS_SQL, genres_sql, write_table
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -68,6 +69,37 @@ FROM ({RECOMMEND_SQL}) r JOIN p USING (user_id, item_id) LEFT JOIN movies m ON m
 WHERE p.partial_score > 0 QUALIFY reason_rank <= 3
 """
 
+CAMPAIGN_LISTS_SQL = f"""
+WITH c AS ({CURRENT_RATINGS_SQL}), p AS ({RECOMMEND_SQL}), n AS (SELECT item_id, count(*) AS n FROM c GROUP BY item_id),
+     a AS (SELECT user_id, item_id, 'personal' AS source, rec_rank AS place FROM p
+           UNION ALL
+           SELECT u.user_id, n.item_id, 'popular', 10 + row_number() OVER (PARTITION BY u.user_id ORDER BY n.n DESC, n.item_id)
+           FROM (SELECT DISTINCT user_id FROM target_users) u, n
+           WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.user_id = u.user_id AND c.item_id = n.item_id)
+             AND NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = u.user_id AND p.item_id = n.item_id))
+SELECT segment, user_id, CAST(row_number() OVER (PARTITION BY segment, user_id ORDER BY place) AS INTEGER) AS rank, item_id, source
+FROM (SELECT DISTINCT segment, user_id FROM target_users) JOIN a USING (user_id) QUALIFY rank <= 10
+"""
+
+ITEM_COLD_START_SQL = f"""
+WITH m AS (SELECT item_id, genres, release_year FROM movies
+           UNION ALL SELECT item_id, genres, release_year FROM new_movies WHERE item_id NOT IN (SELECT item_id FROM movies)),
+     g AS ({genres_sql("m")}),
+     w AS (SELECT DISTINCT item_a AS item_id FROM ({COOCCURRENCE_SQL}) WHERE item_a <> item_b),
+     cold AS (SELECT * FROM m WHERE item_id NOT IN (SELECT item_id FROM w)),
+     warm AS (SELECT * FROM m WHERE item_id IN (SELECT item_id FROM w)),
+     s AS (SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS shared_genres
+           FROM g a JOIN g b USING (genre) WHERE a.item_id IN (SELECT item_id FROM cold) AND b.item_id IN (SELECT item_id FROM warm)
+           GROUP BY 1, 2
+           UNION ALL
+           SELECT a.item_id, b.item_id, 0 FROM cold a, warm b
+           WHERE a.item_id NOT IN (SELECT item_id FROM g) AND a.release_year IS NOT NULL AND b.release_year IS NOT NULL)
+SELECT s.item_id, similar_item_id, CAST(shared_genres AS INTEGER) AS shared_genres, abs(a.release_year - b.release_year) AS year_gap,
+       CAST(row_number() OVER (PARTITION BY s.item_id ORDER BY shared_genres DESC, abs(a.release_year - b.release_year) NULLS LAST,
+                               similar_item_id) AS INTEGER) AS rank
+FROM s JOIN m a ON a.item_id = s.item_id JOIN m b ON b.item_id = similar_item_id QUALIFY rank <= 10
+"""
+
 SIMILAR_ITEMS_SQL = f"""
 SELECT item_a AS item_id, item_b AS similar_item_id, cnt,
        CAST(row_number() OVER (PARTITION BY item_a ORDER BY cnt DESC, item_b) AS INTEGER) AS rank
@@ -170,3 +202,27 @@ def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame
     users = _targets(spark, data_dir)
     return rec.explanations(recommend_for(current, users), rec.cooccurrence(current), rec.restrict_users(current, users),
                             read_table(spark, data_dir, "movies"))
+
+
+def campaign_lists(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Ten movies for every campaign request, personal ones first, then popular ones.
+
+    The lists are written as one folder per campaign segment, so each can be read by itself.
+    """
+    dest = dest or scratch_dir(spark, "campaign-lists")
+    current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()
+    requests = read_table(spark, data_dir, "target_users").select("segment", "user_id").distinct()
+    personal = recommend_for(current, requests).checkpoint()
+    lists = requests.join(fallbacks.fill_with_popular(personal, current, requests), "user_id")
+    # The folder's name may not hold every segment exactly, so the files keep the column too.
+    (lists.select("segment", "user_id", "rank", "item_id", "source", F.col("segment").alias("campaign"))
+     .write.partitionBy("campaign").parquet(dest))
+    return spark.read.parquet(dest).drop("campaign")
+
+
+def item_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie without co-ratings, new ones included, its neighbours in genre and year."""
+    columns = ["item_id", "genres", "release_year"]
+    movies = read_table(spark, data_dir, "movies").select(*columns)
+    added = read_table(spark, data_dir, "new_movies").select(*columns).join(movies, "item_id", "left_anti")
+    return fallbacks.genre_neighbours(movies.unionByName(added), _current(spark, data_dir))

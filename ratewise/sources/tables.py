@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "movies", "ratings", "rating_lines", "vector_lines", "text_lines",
-    "matrix_lines", "flow_records", "target_users",
+    "matrix_lines", "flow_records", "target_users", "new_movies", "panel_ratings",
 )
 
 

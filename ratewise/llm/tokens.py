@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain, compress, count
@@ -25,6 +26,8 @@ from ratewise.llm.rows import whole_text
 #: White space as tokenizers define it (Unicode White_Space), for use inside a character class.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: The same in texts without these four characters, which only Python takes for white space; much faster.
+_PLAIN_WORD, _NOT_SPACE = re.compile(r"\s*\S+|\s+"), "\x1c\x1d\x1e\x1f"
 _CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
 
@@ -49,6 +52,11 @@ def pieces(texts: list[str], size: int) -> Iterator[list[tuple[int, str]]]:
         yield group
 
 
+def split_words(text: str) -> list[str]:
+    """The text's words, each with the white space before it."""
+    return (_WORD if any(c in text for c in _NOT_SPACE) else _PLAIN_WORD).findall(text)
+
+
 def cuts_at_space(config: dict) -> bool:
     """Whether a tokenizer file may encode texts word by word: byte-level, nothing added to a text."""
     steps = config.get("pre_tokenizer") or {}
@@ -82,6 +90,8 @@ class WordEncoder:
     def __init__(self, path: str, max_words: int = 800_000, group_size: int = 2_000_000):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already; the library's own threads only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             self.by_word = cuts_at_space(json.load(file))
@@ -109,7 +119,7 @@ class WordEncoder:
         """Text number and memory slot of every word of a group of pieces."""
         if len(self.slots) > self.max_words:
             self._forget_rare()
-        found = [_WORD.findall(piece) for _, piece in group]
+        found = [split_words(piece) for _, piece in group]
         sizes = list(map(len, found))
         slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(found)), np.int64, sum(sizes))
         if self.slots.new:

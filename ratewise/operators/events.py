@@ -166,10 +166,15 @@ def rating_histogram(current: DataFrame) -> DataFrame:
     return current.groupBy("item_id", "score").agg(F.count(F.lit(1)).alias("n"))
 
 
-def distinct_raters_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per item: HyperLogLog++ estimate of distinct users with a ``rate`` event."""
+def distinct_raters_approx(ratings: DataFrame, precision: int = 14) -> DataFrame:
+    """Per item: HyperLogLog estimate of distinct users with a ``rate`` event.
+
+    The sketch of an item with few raters stays a short list, so little is shuffled for
+    it.  ``precision`` is the binary logarithm of a full sketch's size; 14 gives a
+    standard error below 1%.
+    """
     return (ratings.filter(F.col("action") == "rate").groupBy("item_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("est_users")))
 
 
 def score_median_approx(current: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -10,6 +10,8 @@ whether to stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return parents.withColumnRenamed("parent", "component")
 
 
+def _stationary(nodes: DataFrame, flow: Callable[[DataFrame], DataFrame], damping: float, tol: float) -> DataFrame:
+    """Power iteration of a damped walk; ``flow`` gives ``(node, _in)``, the rank that edges carry to each node."""
+    nodes = nodes.select("node").distinct().checkpoint()
+    m = nodes.count()
+    if m == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / m)).checkpoint()
+    while True:
+        arrived = (nodes.join(flow(ranks), "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node")
+                   .select("node", "_old", F.coalesce("_in", F.lit(0.0)).alias("_in")).checkpoint())
+        # Ranks sum to one; what no edge carried lay on nodes without edges and is spread evenly.
+        carried = arrived.agg(F.sum("_in")).first()[0]
+        base = (1.0 - damping * carried) / m
+        new = arrived.select("node", "_old", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        ranks = new.select("node", "rank")
+        if delta <= tol:
+            return ranks
+
+
 def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
                 tol: float = 1e-4) -> DataFrame:
     """``(node, rank)``: stationary distribution of a damped weighted random walk.
@@ -58,28 +80,36 @@ def damped_rank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85,
     changes by more than the share ``tol`` of it.  A round shrinks all changes by
     ``damping`` and ranks have a lower bound, so that point is always reached.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
-    m = nodes.count()
-    if m == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    ensure_checkpoint_dir(nodes.sparkSession)
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_out"))
     trans = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint())
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / m)).checkpoint()
-    while True:
-        dangling = (ranks.join(has_out, "node", "left").filter(F.col("_has_out").isNull())
-                    .agg(F.sum("rank")).first()[0] or 0.0)
-        flow = (trans.join(ranks.withColumnRenamed("node", "src"), "src")
+
+    def flow(ranks: DataFrame) -> DataFrame:
+        return (trans.join(ranks.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        base = (1.0 - damping) / m + damping * dangling / m
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
-        ranks = new
-        if delta <= tol:
-            return ranks
+
+    return _stationary(nodes, flow, damping, tol)
+
+
+def shared_group_rank(members: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
+    """``(node, rank)`` of :func:`damped_rank` where an edge weighs the groups that two nodes share.
+
+    ``members`` has distinct rows ``group, node``.  The walk goes from a node to one of its
+    groups and on to another node of it, which is the same walk but needs only the member
+    rows, never the edges: a group of ``n`` nodes costs ``n`` rows a round instead of ``n²``.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    members = members.select("group", "node").checkpoint()
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    linked = members.join(sizes, "group").checkpoint()
+    out = linked.groupBy("node").agg(F.sum(F.col("_n") - 1).alias("_out")).checkpoint()
+
+    def flow(ranks: DataFrame) -> DataFrame:
+        given = ranks.join(out, "node").select("node", (F.col("rank") / F.col("_out")).alias("_share"))
+        placed = linked.select("group", "node").join(given, "node")
+        totals = placed.groupBy("group").agg(F.sum("_share").alias("_total"))
+        return (placed.join(totals, "group").groupBy("node")
+                .agg(F.sum(F.col("_total") - F.col("_share")).alias("_in")))
+
+    return _stationary(members, flow, damping, tol)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.ordering import attach_totals
+from ratewise.session import ensure_checkpoint_dir
 
 
 def _summarize(col: str, k: int):
@@ -54,7 +55,8 @@ def frequent_items(df: DataFrame, col: str, support: float, est_col: str = "est_
     """
     k = counters or int(math.ceil(8 / support))
     schema = f"{col} string, _c long, _total long"
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summarize(col, k), schema)
+    ensure_checkpoint_dir(df.sparkSession)
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summarize(col, k), schema).checkpoint()
     totals = summaries.agg(F.sum("_total").alias("_n"))
     merged = summaries.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum("_c").alias("_c"))
     slack = F.col("_n") / F.lit(k + 1)

@@ -155,3 +155,11 @@ def test_events_that_arrive_days_late_still_count(spark):
         _land(spark, _events(spark, [(i, i, 10, 4.0, "rate", t, arrived, "web")]), landing)
         table = rs.stream_item_hourly_counts(spark, landing, f"{root}/t", f"{root}/cp", buckets=1)
     assert [r.rates for r in table.read().collect()] == [3]
+
+
+def test_changed_pairs_come_in_bounded_frames():
+    universe, changed = set(range(7)), {2, 5, 6}
+    frames = list(rs._pairs_touching(universe, changed, 1, rows=8))
+    assert max(map(len, frames)) <= 8
+    pairs = [p for f in frames for p in zip(f["item_a"].tolist(), f["item_b"].tolist())]
+    assert sorted(pairs) == [(a, b) for a in range(7) for b in range(7) if {a, b} & changed]

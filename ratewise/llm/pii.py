@@ -33,6 +33,8 @@ PATTERNS = {
 IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){5})[A-Za-z0-9@._+-]++"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 KINDS = list(PATTERNS)
+#: Confidences that differ by less are equal.
+TOLERANCE = 1e-6
 
 
 def _is_valid() -> Column:
@@ -76,7 +78,7 @@ def learn_contexts(seeds: DataFrame, unseen: DataFrame, min_support: int = 3, mi
     """``context, kind, confidence`` of the patterns that mark personal data.
 
     ``seeds`` has ``context, value, kind``; ``unseen`` has ``context, value``.  Rounds of
-    scoring go on until no new value is found.  ``min_support`` counts a pattern's distinct
+    scoring go on until no pattern is added and no confidence rises.  ``min_support`` counts a pattern's distinct
     seeds of the kind, so contexts with fewer values are left out from the start.
     """
     places = seeds.select("context", "value").union(unseen.select("context", "value")).filter("context != ''").distinct()
@@ -85,18 +87,19 @@ def learn_contexts(seeds: DataFrame, unseen: DataFrame, min_support: int = 3, mi
     places = places.join(supported.select("context").distinct(), "context", "left_semi").checkpoint()
     supported = supported.join(places.groupBy("context").agg(F.count(F.lit(1)).alias("values")), "context").checkpoint()
     certain = seeds.select("value", "kind").distinct().withColumn("score", F.lit(1.0)).checkpoint()
-    scores, known = certain, -1
+    scores, before = certain, 0.0
     while True:
         sums = places.join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("total"))
         patterns = (supported.join(sums, ["context", "kind"])
                     .select("context", "kind", (F.col("total") / F.col("values")).alias("confidence"))
-                    .filter(F.col("confidence") >= min_confidence).checkpoint())
+                    .filter(F.col("confidence") >= min_confidence - TOLERANCE).checkpoint())
+        # Patterns are never lost and confidences never fall, so an unchanged sum means that none has changed.
+        total = patterns.agg(F.sum("confidence")).first()[0] or 0.0
+        if total - before <= TOLERANCE:
+            return patterns
         found = (places.join(certain.select("value").distinct(), "value", "left_anti").join(patterns, "context")
                  .groupBy("value", "kind").agg(F.max("confidence").alias("score")).checkpoint())
-        count = found.count()
-        if count <= known or not count:
-            return patterns
-        scores, known = certain.union(found), count
+        scores, before = certain.union(found), total
 
 
 def personal_spans(docs: DataFrame, text_column: str = "text", min_support: int = 3,

@@ -228,6 +228,22 @@ def test_words_before_seeds_reveal_other_identifiers(spark):
     assert spans[20] == "phone:9:18" and spans[21] == "" and spans[0].startswith("phone:16:")
 
 
+def learned(spark, seeds: dict, unseen: dict) -> set:
+    """Contexts learned from invented values, one character each."""
+    def rows(places: dict) -> list:
+        return [(context, value, "phone") for context, values in places.items() for value in values]
+
+    schema = "context string, value string, kind string"
+    patterns = pii.learn_contexts(spark.createDataFrame(rows(seeds), schema), spark.createDataFrame(rows(unseen), schema).drop("kind"))
+    return {r.context for r in patterns.collect()}
+
+
+def test_rising_scores_reveal_patterns_in_later_rounds(spark):
+    seeds = {"call me": "ABCDEFGHIJKLMNOP", "ring me": "QRS"}
+    assert learned(spark, seeds, {"call me": "abcd", "ring me": "abcde"}) == {"call me", "ring me"}
+    assert learned(spark, seeds, {"call me": "abcd", "ring me": "abcdefg"}) == {"call me"}
+
+
 def test_windows_respect_room_and_conflicts(docs, empty):
     rows = packing.pack_windows(docs, capacity=700).collect()
     texts: dict = {}

@@ -5,7 +5,8 @@ They are also seeds: the two words before a seed form a pattern, and other ident
 of characters with at least five digits) after the same words are instances of the pattern.
 Patterns and instances score each other in rounds.  A pattern's confidence for a kind is the
 mean score of its distinct values; a new instance takes the confidence of its best pattern.
-Patterns of high confidence and enough support mark their unseen instances as personal data.
+Patterns of high confidence and enough support mark their unseen instances as personal data,
+and these instances support further patterns like seeds do.
 
 Everything runs as DataFrame expressions.  Positions are code points: the
 lengths of the matches and of the gaps between them are summed up.  Equal texts are searched as one.
@@ -78,28 +79,33 @@ def learn_contexts(seeds: DataFrame, unseen: DataFrame, min_support: int = 3, mi
     """``context, kind, confidence`` of the patterns that mark personal data.
 
     ``seeds`` has ``context, value, kind``; ``unseen`` has ``context, value``.  Rounds of
-    scoring go on until no pattern is added and no confidence rises.  ``min_support`` counts a pattern's distinct
-    seeds of the kind, so contexts with fewer values are left out from the start.
+    scoring go on until no pattern is added and no confidence rises.  ``min_support`` counts a
+    pattern's distinct values that are seeds of the kind or were found by other patterns, anew
+    in every round.  Only contexts with fewer values of any sort are left out from the start.
     """
     places = seeds.select("context", "value").union(unseen.select("context", "value")).filter("context != ''").distinct()
-    supported = (seeds.groupBy("context", "kind").agg(F.count_distinct("value").alias("support"))
-                 .filter(F.col("support") >= min_support).select("context", "kind"))
-    places = places.join(supported.select("context").distinct(), "context", "left_semi").checkpoint()
-    supported = supported.join(places.groupBy("context").agg(F.count(F.lit(1)).alias("values")), "context").checkpoint()
+    sizes = places.groupBy("context").agg(F.count(F.lit(1)).alias("values")).filter(F.col("values") >= min_support)
+    places = places.join(sizes, "context").checkpoint()
     certain = seeds.select("value", "kind").distinct().withColumn("score", F.lit(1.0)).checkpoint()
-    scores, before = certain, 0.0
+
+    def rated(places: DataFrame, scores: DataFrame) -> DataFrame:
+        return places.join(scores, "value").groupBy("context", "values", "kind").agg(
+            F.count(F.lit(1)).alias("support"), F.sum("score").alias("total"))
+
+    from_seeds = rated(places, certain).checkpoint()
+    others = places.join(certain.select("value").distinct(), "value", "left_anti").checkpoint()
+    support, before = from_seeds, 0.0
     while True:
-        sums = places.join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("total"))
-        patterns = (supported.join(sums, ["context", "kind"])
+        patterns = (support.groupBy("context", "values", "kind").agg(F.sum("support").alias("support"), F.sum("total").alias("total"))
+                    .filter(F.col("support") >= min_support)
                     .select("context", "kind", (F.col("total") / F.col("values")).alias("confidence"))
                     .filter(F.col("confidence") >= min_confidence - TOLERANCE).checkpoint())
         # Patterns are never lost and confidences never fall, so an unchanged sum means that none has changed.
         total = patterns.agg(F.sum("confidence")).first()[0] or 0.0
         if total - before <= TOLERANCE:
             return patterns
-        found = (places.join(certain.select("value").distinct(), "value", "left_anti").join(patterns, "context")
-                 .groupBy("value", "kind").agg(F.max("confidence").alias("score")).checkpoint())
-        scores, before = certain.union(found), total
+        found = others.join(patterns, "context").groupBy("value", "kind").agg(F.max("confidence").alias("score"))
+        support, before = from_seeds.union(rated(others, found)), total
 
 
 def personal_spans(docs: DataFrame, text_column: str = "text", min_support: int = 3,

@@ -244,6 +244,12 @@ def test_rising_scores_reveal_patterns_in_later_rounds(spark):
     assert learned(spark, seeds, {"call me": "abcd", "ring me": "abcdefg"}) == {"call me"}
 
 
+def test_found_identifiers_support_further_patterns(spark):
+    seeds = {"call me": "ABCDEFGHIJKLMNOPQRST", "or try": "A"}
+    unseen = {"call me": "abcde", "my number": "abcdef", "or try": "abf", "night line": "fg", "order no": "cdxyz"}
+    assert learned(spark, seeds, unseen) == {"call me", "my number", "or try"}
+
+
 def test_windows_respect_room_and_conflicts(docs, empty):
     rows = packing.pack_windows(docs, capacity=700).collect()
     texts: dict = {}

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.rows import keep_rows, stored, text_digest, whole_text
+from ratewise.llm.rows import free_name, keep_rows, stored, text_digest, whole_text
 from ratewise.operators.graph import connected_components
 from ratewise.session import ensure_checkpoint_dir
 
@@ -173,6 +173,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
         F.col("doc_id").alias(id_column), _hex("fingerprint"), "component_id", _hex("component"), "text_sha256")
 
 
+def with_component(docs: DataFrame, name: str = "component", shingle: int = 3, max_distance: int = 2,
+                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its component as column ``name``, which is null for null and empty texts."""
+    row, digest = free_name(docs, "row_id"), free_name(docs, "row_digest")
+    groups = near_duplicates(docs, shingle, max_distance, id_column, text_column).select(
+        F.col(id_column).alias(row), F.col("text_sha256").alias(digest), F.col("component").alias(name)).distinct()
+    # With the id in the key, the copies of one text spread over all partitions.
+    same = F.col(id_column).eqNullSafe(F.col(row)) & (text_digest(text_column) == F.col(digest))
+    return (docs.join(stored(groups, "row-groups"), same).drop(row, digest)
+            .withColumn(name, F.when(whole_text(text_column) != "", F.col(name))))
+
+
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each component: the one with the smallest id, all columns unchanged."""

@@ -69,8 +69,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training windows."""
-    return packing.pack_windows(read_table(spark, data_dir, "documents"))
+    """All documents packed into training windows, near copies apart."""
+    docs = near_dedup.with_component(read_table(spark, data_dir, "documents"), "near_group")
+    return packing.pack_windows(docs, cluster_column="near_group")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

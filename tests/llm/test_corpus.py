@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import brute
 import corpus_pipeline
-from ratewise.llm import (decontamination, exact_dedup, near_dedup, packing, pii, quality, sharding, simple8b, tokens, warc)
+from ratewise.llm import (decontamination, exact_dedup, near_dedup, packing, pii, quality, queries, sharding, simple8b, tokens, warc)
 from ratewise.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -271,6 +271,18 @@ def test_windows_respect_room_and_conflicts(docs, empty):
     assert packing.pack_windows(empty).collect() == []
 
 
+def test_windows_keep_near_copies_apart(spark, tmp_path):
+    text = prose(1, 50)
+    near = [text, text.upper(), f"{text} ", text.replace(" ", "  "), text]
+    texts = near + [None, "", "", prose(2, 50), prose(3, 50)]
+    rows = [(i, t, "en", f"src{i}", None) for i, t in enumerate(texts)] + [(None, prose(4, 50), "en", None, None)] * 2
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.document_windows(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in packed) == sorted((r[0] or -1, r[1] or "") for r in rows)
+    assert len({r.window_id for r in packed if r.doc_id is not None and r.doc_id < len(near)}) == len(near)
+    assert len({r.window_id for r in packed}) == len(near)
+
+
 def test_open_windows_choose_the_tightest_compatible_one():
     rng = random.Random(6)
     capacity, packed, plain = 100, packing.OpenWindows(100), []

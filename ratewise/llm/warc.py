@@ -33,7 +33,8 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|he
 _TAG = re.compile(r"<[/!?]?[a-z][^>]*(?:>|\Z)", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title|\Z)", re.S | re.I)
 _LANG = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\">]*)\"|'([^'>]*)')", re.I)
+# Quoted values of other attributes are skipped whole: they may speak of href.
+_LINK = re.compile(r"<a\s(?>\"[^\">]*\"|'[^'>]*'|[^>])*?(?<=[\s\"'])href\s*=\s*(?:\"([^\">]*)\"|'([^'>]*)'|([^\s\"'>][^\s>]*))", re.I)
 
 
 def _one_line(text: str) -> str:
@@ -51,7 +52,7 @@ def page_fields(http_headers: str, page: str) -> str:
     """The block of a metadata record: named fields, then the response's own headers."""
     title, language = _TITLE.search(page), _LANG.search(page)
     fields = [("title", _one_line(title[1]) if title else ""), ("language", language[1] if language else "")]
-    fields += [("outlink", _one_line(a or b)) for a, b in _LINK.findall(page)]
+    fields += [("outlink", _one_line("".join(values))) for values in _LINK.findall(page)]
     fields += [("http-header", line) for line in http_headers.splitlines() if line.strip()]
     return "".join(f"{name}: {value}\r\n" for name, value in fields if value)
 

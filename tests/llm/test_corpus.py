@@ -338,6 +338,12 @@ def test_derivatives_round_trip_through_warc_files(spark):
     assert warc.build_derivatives(spark.createDataFrame([], names)).collect() == []
 
 
+def test_links_need_no_quotes():
+    page = """<a href=/x>1</a> <A class=b HREF = /y?a=1&amp;b=2 id=c>2</A> <a title="no href=/no" href='/z'>3</a> <a data-href=/no href="/q r">4</a>
+        <a title=it's href=/s>5</a> <a title="href=/no">6</a> <a href=>7</a> <a href="">8</a>"""
+    assert warc.page_fields("", page).splitlines() == [f"outlink: {link}" for link in ("/x", "/y?a=1&b=2", "/z", "/q r", "/s")]
+
+
 def test_pipeline_returns_document_columns_until_the_last_stage(spark, docs, tmp_path):
     folder = str(tmp_path / uuid.uuid4().hex)
     docs.write.parquet(f"{folder}/documents.parquet")

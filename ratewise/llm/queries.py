@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (decontamination, exact_dedup, near_dedup, packing, pii, quality, sharding, simple8b, tokens)
+from ratewise.llm import (decontamination, exact_dedup, importance, infilling, line_dedup, near_dedup, packing, pii, quality, sharding,
+                          simple8b, tokens)
 from ratewise.llm.rows import whole_text
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
@@ -91,3 +92,22 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages of ten words or more in every document."""
     return decontamination.contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
+
+
+def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    made = read_table(spark, data_dir, "documents").select("doc_id", infilling.fill_in_middle().alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's; the others have no rank."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), ngrams=1)
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str, min_docs: int = 10) -> DataFrame:
+    """Number of lines of every document, how many of them occur in ``min_docs`` documents or more, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, min_docs, keep_first=False).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
+from collections import Counter
 
 import xxhash
 
@@ -86,3 +89,61 @@ def contamination(text: str | None, items: list[tuple], size: int = 10) -> tuple
                 found.add(str(item_id))
     digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
     return len(doc), len(hit), len(found), digest, bool(hit)
+
+
+def infilling(doc_id, text: str | None, unit: str = "words", share: int = 50, seed: int = 42) -> tuple:
+    """``n, form, prefix_chars, middle_chars, output`` by slicing at regular-expression matches."""
+    text = text or ""
+    pattern = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+" if unit == "words" else r"(?s:.)"
+    ends = [0, *[m.end() for m in re.finditer(pattern, text)]]
+    digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    h = [int(digest[8 * k:8 * k + 8], 16) for k in range(4)]
+    a, b = sorted(ends[x % len(ends)] for x in h[:2])
+    if not text or h[2] % 100 >= share or any(m in text for m in ("<P>", "<S>", "<M>")):
+        return len(ends) - 1, "plain", None, None, text
+    if h[3] % 100 < 80:
+        return len(ends) - 1, "spm", a, b - a, f"<S>{text[b:]}<P>{text[:a]}<M>{text[a:b]}"
+    return len(ends) - 1, "psm", a, b - a, f"<P>{text[:a]}<S>{text[b:]}<M>{text[a:b]}"
+
+
+def importance(docs: list[tuple], target: list[str | None], percent: int, min_words: int, ngrams: int, buckets: int = 10_000) -> list[tuple]:
+    """``doc_id, n_features, weight, score, rank`` of every document, counting one feature after another."""
+    def found(text: str | None) -> tuple[int, Counter]:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+        return len(words), Counter(zlib.crc32(" ".join(words[i:i + n]).encode()) % buckets
+                                   for n in range(1, ngrams + 1) for i in range(len(words) - n + 1))
+
+    each, wanted = [found(t) for _, t in docs], sum((found(t)[1] for t in target), Counter())
+    corpus = sum((c for _, c in each), Counter())
+    s, t = corpus.total() + buckets, wanted.total() + buckets
+    gain = [math.floor(1000 * math.log((wanted[b] + 1) * s / ((corpus[b] + 1) * t))) for b in range(buckets)]
+    rows = []
+    for (doc_id, _), (n_words, counts) in zip(docs, each):
+        weight = sum(gain[b] * n for b, n in counts.items())
+        h = int(hashlib.sha256(f"2024:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        rows.append([doc_id, counts.total(), weight, weight + noise, None, n_words])
+    eligible = sorted((r for r in rows if r[5] >= min_words), key=lambda r: (-r[3], r[0] is None, r[0]))
+    for rank, row in enumerate(eligible[:len(eligible) * percent // 100], 1):
+        row[4] = rank
+    return [tuple(r[:5]) for r in rows]
+
+
+def repeated_lines(docs: list[tuple], min_docs: int, min_chars: int, keep_first: bool) -> list[tuple]:
+    """``doc_id, text, n_lines, n_dropped`` of every document, comparing all lines."""
+    def key(line: str) -> str:
+        return lower_ascii(line.strip(" \t\n\x0b\x0c\r"))
+
+    lines = [(t or "").split("\n") for _, t in docs]
+    uses = Counter(k for ls in lines for k in {key(x) for x in ls})
+    first: dict[str, tuple] = {}
+    order = sorted(range(len(docs)), key=lambda i: (docs[i][0] is not None, docs[i][0] or 0))
+    for i in order:
+        for at, line in enumerate(lines[i]):
+            first.setdefault(key(line), (docs[i], at))
+    rows = []
+    for doc, ls in zip(docs, lines):
+        kept = [x for at, x in enumerate(ls) if len(key(x)) < min_chars or uses[key(x)] < min_docs
+                or keep_first and first[key(x)] == (doc, at)]
+        rows.append((doc[0], "\n".join(kept), len(ls), len(ls) - len(kept)))
+    return rows

@@ -1,10 +1,11 @@
 """Token ids and token counts of whole texts with a public tokenizer file.
 
-Byte-level tokenizers never join the end of a word with the white space after it, so a text
-may be cut before any white space that follows other text and encoded piece by piece.  The
+Many tokenizers never join the end of a word with the white space after it, so a text may
+be cut before any white space that follows other text and encoded piece by piece.  The
 encoder uses this twice: long texts are cut into pieces of bounded size, and each distinct
-word (with the white space before it) is encoded once and then looked up.  Words are
-encoded in Arrow functions, in groups of similar size in characters.
+word is encoded once and then looked up.  Words are encoded in Arrow functions, in groups of
+similar size in bytes.  Whether a tokenizer file allows this is decided from its rules; with
+any other file, texts are encoded whole.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, compress, count
 
 import numpy as np
@@ -28,22 +29,26 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: The same in texts without these four characters, which only Python takes for white space; much faster.
 _PLAIN_WORD, _NOT_SPACE = re.compile(r"\s*\S+|\s+"), "\x1c\x1d\x1e\x1f"
+_BARE_WORD = re.compile(f"[^{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
 
-def pieces(texts: list[str], size: int) -> Iterator[list[tuple[int, str]]]:
-    """Groups of (text number, piece) of about ``size`` characters each, in text order.
+def pieces(texts: list[str], size: int, cut: bool = True) -> Iterator[list[tuple[int, str]]]:
+    """Groups of (text number, piece) of about ``size`` bytes each, in text order.
 
-    Texts longer than ``size`` are cut before white space; a word is never cut.
+    Texts longer than ``size`` are cut before white space, if ``cut`` allows it; a word is never cut.
     """
     group, room = [], size
     for number, text in enumerate(texts):
+        # Bytes in a character of this text, on average.
+        width = 1 if text.isascii() else len(text.encode("utf-8", "replace")) / len(text)
         start = 0
         while start < len(text):
-            cut = _CUT.search(text, start + room) if len(text) - start > room else None
-            end = cut.start() if cut else len(text)
+            left = int(room / width) + 1
+            at = _CUT.search(text, start + left) if cut and len(text) - start > left else None
+            end = at.start() if at else len(text)
             group.append((number, text[start:end]))
-            room -= end - start
+            room -= (end - start) * width
             start = end
             if room <= 0:
                 yield group
@@ -52,20 +57,60 @@ def pieces(texts: list[str], size: int) -> Iterator[list[tuple[int, str]]]:
         yield group
 
 
+def _splits_at_space(text: str) -> bool:
+    """Whether Python's white space in the text is the tokenizers' as well."""
+    return not any(c in text for c in _NOT_SPACE)
+
+
 def split_words(text: str) -> list[str]:
     """The text's words, each with the white space before it."""
-    return (_WORD if any(c in text for c in _NOT_SPACE) else _PLAIN_WORD).findall(text)
+    return (_PLAIN_WORD if _splits_at_space(text) else _WORD).findall(text)
+
+
+#: Rules of tokenizer files under which a text's words can be encoded one by one.  ``SPACED`` keeps
+#: the white space before a word, ``BARE`` drops it together with the case of letters.
+SPACED, BARE = "spaced", "bare"
+_BARE_STEPS = ["NFC", "Replace", "Lowercase"]
+_BARE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def cuts_at_space(config: dict) -> bool:
-    """Whether a tokenizer file may encode texts word by word: byte-level, nothing added to a text."""
-    steps = config.get("pre_tokenizer") or {}
+def word_rule(config: dict) -> str | None:
+    """The rule by which a tokenizer file's texts may be cut into words, or None."""
+    if config.get("truncation") or config.get("padding") or any(
+            t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or re.search(f"[{_SPACE}]", t["content"])
+            for t in config.get("added_tokens") or []):
+        return None
+    before, steps = config.get("normalizer"), config.get("pre_tokenizer") or {}
     steps = steps.get("pretokenizers", [steps])
-    return (any(s.get("type") == "ByteLevel" and not s.get("add_prefix_space") for s in steps)
-            and all(s.get("type") in ("ByteLevel", "Split") for s in steps)
-            and not config.get("truncation") and not config.get("padding")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(f"[{_SPACE}]", t["content"])
-                        for t in config.get("added_tokens") or []))
+    if steps[-1].get("type") != "ByteLevel" or steps[-1].get("add_prefix_space"):
+        return None
+    if before is None and len(steps) == 1 and steps[0].get("use_regex", True):
+        return SPACED
+    changes = (before or {}).get("normalizers") or []
+    if ([c["type"] for c in changes] == _BARE_STEPS and changes[1]["pattern"] == {"Regex": r"\s+"} and changes[1]["content"] == " "
+            and len(steps) == 2 and not steps[1].get("use_regex", True) and steps[0].get("pattern") == {"Regex": _BARE_PATTERN}
+            and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and config["model"]["type"] == "BPE"):
+        return BARE
+    return None
+
+
+#: Letters and numbers of the Latin alphabets in lower case; their classes and cases are the same in every Unicode version.
+_LETTER, _NUMBER = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_LATIN = re.compile("[\0-\u024f]*")
+#: A run that such tokenizers never join with the next one, or the space between two words.
+_RUN = re.compile(f" |'(?:s|t|re|ve|m|ll|d)|[{_LETTER}]+|[{_NUMBER}]|[^ {_LETTER}{_NUMBER}]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: visible characters for themselves, others from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+def _places(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``firsts[k]`` to ``firsts[k] + sizes[k] - 1`` for one k after another."""
+    shift = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
+    return shift + np.arange(len(shift))
 
 
 class _Slots(dict):
@@ -81,76 +126,125 @@ class _Slots(dict):
         return slot
 
 
-class WordEncoder:
-    """Encodes texts without added special tokens, remembering about ``max_words`` words.
+class Memory:
+    """Token ids of about ``limit`` words; ``learn`` gives the ids of new ones and how many each has.
 
     When the memory is full, words used only once since the last clean-up are forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000, group_size: int = 2_000_000):
-        from tokenizers import Tokenizer
-
-        # Spark runs a task on every core already; the library's own threads only add work.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            self.by_word = cuts_at_space(json.load(file))
-        self.max_words, self.group_size = max_words, group_size
-        self.slots = _Slots()
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int):
+        self.learn, self.limit, self.slots = learn, limit, _Slots()
         self.ids, self.sizes, self.uses = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _forget_rare(self) -> None:
         kept = self.uses > 1
-        if kept.sum() > self.max_words // 2:
+        if kept.sum() > self.limit // 2:
             kept = self.uses > np.median(self.uses[kept])
         self.ids = self.ids[np.repeat(kept, self.sizes)]
         self.sizes, self.uses = self.sizes[kept], np.zeros(kept.sum(), np.int64)
         words, self.slots = compress(self.slots, kept.tolist()), _Slots()
         self.slots.update(zip(words, count()))
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, sizes.sum())
-        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
-        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
-
-    def _look_up(self, group: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Text number and memory slot of every word of a group of pieces."""
-        if len(self.slots) > self.max_words:
+    def look_up(self, words: Iterable[str], n: int) -> np.ndarray:
+        """The slots of ``n`` words, valid until the next call."""
+        if len(self.slots) > self.limit:
             self._forget_rare()
-        found = [split_words(piece) for _, piece in group]
-        sizes = list(map(len, found))
-        slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(found)), np.int64, sum(sizes))
+        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, n)
         if self.slots.new:
-            self._learn(self.slots.new)
+            ids, sizes = self.learn(self.slots.new)
+            self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+            self.uses = np.append(self.uses, np.zeros(len(sizes), np.int64))
             self.slots.new = []
         self.uses += np.bincount(slots, minlength=len(self.uses))
-        return np.repeat([n for n, _ in group], sizes), slots
+        return slots
+
+    def ids_of(self, slots: np.ndarray) -> np.ndarray:
+        return self.ids[_places((np.cumsum(self.sizes) - self.sizes)[slots], self.sizes[slots])]
+
+
+class WordEncoder:
+    """Encodes texts without added special tokens, remembering about ``max_words`` words."""
+
+    def __init__(self, path: str, max_words: int = 1_000_000, group_size: int = 2_000_000):
+        from tokenizers import Tokenizer
+
+        # Spark runs a task on every core already; the library's own threads only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        self.rule = word_rule(config)
+        self.added = [t["content"] for t in config.get("added_tokens") or []]
+        self.group_size = group_size
+        self.words = Memory(self._bare_words if self.rule == BARE else self._encoded, max_words)
+        self.runs, self.letters, self.model = Memory(self._runs, max_words), _byte_letters(), self.tokenizer.model
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each has."""
+        return self._flat([x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    @staticmethod
+    def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
+
+    def _runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._flat([[token.id for token in self.model.tokenize(run.encode().decode("latin-1").translate(self.letters))]
+                           if run != " " else [] for run in runs])
+
+    def _bare_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of Latin characters have the ids of their runs; others are encoded whole."""
+        latin = np.array([w.isascii() or bool(_LATIN.fullmatch(w) and _LATIN.fullmatch(w.lower())) for w in words])
+        latin &= ~np.array([any(t in w for t in self.added) for w in words])
+        runs = _RUN.findall(" ".join(compress(words, latin)).lower())
+        slots = self.runs.look_up(runs, len(runs))
+        word = np.cumsum(slots == self.runs.slots[" "])
+        ids, sizes = self._encoded(list(compress(words, ~latin)))
+        found = np.zeros(len(words), np.int64)
+        found[latin] = np.bincount(word, self.runs.sizes[slots], latin.sum())[:latin.sum()]
+        found[~latin] = sizes
+        ids = np.concatenate([self.runs.ids_of(slots), ids])
+        firsts = np.zeros(len(words), np.int64)
+        order = np.concatenate([np.flatnonzero(latin), np.flatnonzero(~latin)])
+        firsts[order] = np.cumsum(found[order]) - found[order]
+        return ids[_places(firsts, found)], found
+
+    def _split(self, text: str) -> list[str]:
+        if self.rule == SPACED:
+            return split_words(text)
+        if not _splits_at_space(text):
+            return _BARE_WORD.findall(text)
+        # Elsewhere Python's lower case may differ from the tokenizer's.
+        if (text.isascii() or _LATIN.fullmatch(text)) and not any(t in text for t in self.added):
+            text = text.lower()
+        return text.split()
+
+    def _groups(self, texts: list[str]) -> Iterator[tuple[np.ndarray, Memory, np.ndarray]]:
+        """For each group of pieces: the text number of every word, and the words' slots in a memory."""
+        for group in pieces(texts, self.group_size, cut=self.rule is not None):
+            numbers, parts = zip(*group)
+            if self.rule is None:
+                whole = Memory(self._encoded, 0)
+                whole.ids, whole.sizes = self._encoded(list(parts))
+                yield np.array(numbers), whole, np.arange(len(parts))
+                continue
+            found = list(map(self._split, parts))
+            sizes = list(map(len, found))
+            yield np.repeat(numbers, sizes), self.words, self.words.look_up(chain.from_iterable(found), sum(sizes))
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
-        if not self.by_word:
-            return np.array([len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], np.int64)
         counts = np.zeros(len(texts), np.int64)
-        for group in pieces(texts, self.group_size):
-            numbers, slots = self._look_up(group)
-            counts += np.bincount(numbers, self.sizes[slots], len(texts)).astype(np.int64)
+        for numbers, memory, slots in self._groups(texts):
+            counts += np.bincount(numbers, memory.sizes[slots], len(texts)).astype(np.int64)
         return counts
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
-        if not self.by_word:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], np.int64)
         counts, parts = np.zeros(len(texts), np.int64), [np.empty(0, np.uint32)]
-        for group in pieces(texts, self.group_size):
-            numbers, slots = self._look_up(group)
-            sizes = self.sizes[slots]
-            firsts = (np.cumsum(self.sizes) - self.sizes)[slots]
-            shift = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
-            parts.append(self.ids[shift + np.arange(len(shift))])
-            counts += np.bincount(numbers, sizes, len(texts)).astype(np.int64)
+        for numbers, memory, slots in self._groups(texts):
+            parts.append(memory.ids_of(slots))
+            counts += np.bincount(numbers, memory.sizes[slots], len(texts)).astype(np.int64)
         return np.concatenate(parts), counts
 
 

@@ -87,9 +87,9 @@ def test_packed_ids_round_trip_and_blocks_decode_alone():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_encoding_equals_the_library(name):
     encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), max_words=200, group_size=300)
-    assert encoder.by_word
+    assert encoder.rule
     rng = random.Random(3)
-    alphabet = [*" \n\t'stéS1!\x1c\x85　٣中́", "<|endoftext|>", "'ll"]
+    alphabet = [*" \n\t'stéS1!\x1c\x85　٣中́ÉœŒßẞİıΣKµ²½ªǅ×÷\xa0\xad_", "<|endoftext|>", "'ll", "'LL", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choice(alphabet) for _ in range(80)) for _ in range(400)] + [r[1] or "" for r in odd_rows()]
     expected = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     ids, counts = encoder.encode(texts)
@@ -331,3 +331,28 @@ def test_pipeline_returns_document_columns_until_the_last_stage(spark, docs, tmp
         assert left.columns == docs.columns, name
     packed = corpus_pipeline.run(spark, folder).select("doc_id").distinct().count()
     assert packed == left.select("doc_id").distinct().count() > 20
+
+
+def test_other_tokenizers_encode_whole_texts(tmp_path):
+    """A made-up tokenizer whose tokens join marks with the line breaks after them."""
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    letters = {c: k for k, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    joining = Tokenizer(models.BPE({**letters, "!Ċ": 256, "!!": 257}, [("!", "Ċ"), ("!", "!")]))
+    joining.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(Regex(r"\p{L}+|[^\s\p{L}]+[\r\n]*|\s+"), "isolated"), pre_tokenizers.ByteLevel(False, use_regex=False)])
+    path = str(tmp_path / "joining.json")
+    joining.save(path)
+    texts = ["a!\nb!!\n", "", "é!\n" * 50, "!\n!\n c"]
+    encoder = tokens.WordEncoder(path, group_size=20)
+    expected = [joining.encode(t, add_special_tokens=False).ids for t in texts]
+    ids, counts = encoder.encode(texts)
+    assert encoder.rule is None and ids.tolist() == sum(expected, [])
+    assert counts.tolist() == encoder.count(texts).tolist() == list(map(len, expected))
+
+
+def test_groups_of_pieces_have_similar_bytes():
+    texts = ["中 " * 3_000, "ab " * 500, "", "é" * 100] * 4
+    groups = list(tokens.pieces(texts, 1_000))
+    assert "".join(t for g in groups for _, t in g) == "".join(texts)
+    assert max(sum(len(t.encode()) for _, t in g) for g in groups) < 1_020

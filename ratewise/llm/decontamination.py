@@ -50,23 +50,21 @@ def benchmark_windows(benchmark: DataFrame, window: int, item_column: str = "ite
         F.sequence(F.lit(1), F.size("words") - F.col("n_words") + 1),
         lambda i: F.slice("words", i, F.col("n_words")))).alias("part"))
     shingles = F.coalesce(*[_shingles(F.col("part"), size) for size in range(SHINGLE, 0, -1)])
-    return parts.select("item_id", F.sha2(F.array_join("part", " "), 256).alias("window"), "n_words",
-                        shingles.alias("shingles"))
+    return parts.select("item_id", F.xxhash64("part").alias("window"), "n_words", shingles.alias("shingles"))
 
 
-def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
-                 max_broadcast: int = 2_000_000) -> DataFrame:
-    """``text_sha256, start, n_words, item_id``: where windows of which items occur in which texts.
+def found_windows(docs: DataFrame, windows: DataFrame, text_column: str = "text", max_broadcast: int = 1_000_000) -> DataFrame:
+    """``text_sha256, start, n_words, window``: where which of :func:`benchmark_windows` occur in which texts.
 
-    ``start`` counts words from 0.  Equal texts are searched as one.  The benchmark's
-    shingles are broadcast up to ``max_broadcast`` of them and joined by shuffling beyond.
+    ``start`` counts words from 0.  Equal texts are searched as one.  What is joined with the
+    texts has a row of a few numbers for each shingle of each window; it is broadcast up to
+    ``max_broadcast`` rows and joined by shuffling beyond.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    windows = benchmark_windows(benchmark, window).checkpoint()
     parts = windows.dropDuplicates(["window"]).select(
-        "window", "n_words", F.size("shingles").alias("n_shingles"), F.posexplode("shingles").alias("offset", "shingle"))
+        "window", "n_words", F.size("shingles").alias("n_shingles"), F.posexplode("shingles").alias("offset", "shingle")).checkpoint()
     wanted = parts.select("shingle").distinct().checkpoint()
-    bounded = F.broadcast if wanted.count() <= max_broadcast else lambda df: df
+    bounded = F.broadcast if parts.count() <= max_broadcast else lambda df: df
 
     lengths = [r[0] for r in windows.select(F.least("n_words", F.lit(SHINGLE))).distinct().collect()]  # 1 to 3
     texts = docs.select(text_digest(text_column).alias("text_sha256"), _lower_words(whole_text(text_column)).alias("words"))
@@ -89,8 +87,16 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_c
                 .join(found.select("text_sha256", "position", "shingle"), ["text_sha256", "position", "shingle"])
                 .groupBy("text_sha256", "start", "window", "n_words", "n_shingles").count()
                 .filter("count = n_shingles"))
-    return verified.join(windows.select("window", "item_id").distinct(), "window").select(
-        "text_sha256", "start", "n_words", "item_id")
+    return verified.select("text_sha256", "start", "n_words", "window")
+
+
+def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
+                 max_broadcast: int = 1_000_000) -> DataFrame:
+    """``text_sha256, start, n_words, item_id``: where windows of which items occur in which texts."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    windows = benchmark_windows(benchmark, window).checkpoint()
+    found = found_windows(docs, windows, text_column, max_broadcast)
+    return found.join(windows.select("window", "item_id").distinct(), "window").drop("window")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
@@ -118,5 +124,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_co
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no window of any benchmark item, all columns unchanged."""
     digest = free_name(docs, "text_digest")
-    found = find_windows(docs, benchmark, window, text_column).select(F.col("text_sha256").alias(digest)).distinct()
-    return docs.withColumn(digest, text_digest(text_column)).join(found, digest, "left_anti").drop(digest)
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = found_windows(docs, benchmark_windows(benchmark, window).checkpoint(), text_column)
+    # Few texts are found as a rule.  Once stored, Spark knows how many and need not shuffle the others.
+    listed = stored(found.select(F.col("text_sha256").alias(digest)).distinct(), "contaminated-texts")
+    return docs.withColumn(digest, text_digest(text_column)).join(listed, digest, "left_anti").drop(digest)

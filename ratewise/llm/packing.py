@@ -6,8 +6,9 @@ bitmap of its sources and one of its clusters.  A document starts at the first w
 enough room and moves on to the next larger ones until the bitmaps allow it, so it lands in
 the tightest compatible window; if there is none, it opens a new one.
 
-Each task packs the documents of its own partition, so nothing is shuffled, a source with a
-large share of all documents is spread like the others, and a lost task is simply repeated.
+Documents are dealt over the tasks by id and text, so that every task gets a mix of sources
+however the table is stored, and each task packs its own.  A source with a large share of all
+documents is spread like the others, and a lost task is simply repeated.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def pack_windows(docs: DataFrame, capacity: int = 8192, id_column: str = "doc_id
     cluster = F.xxhash64(cluster_column or text_column)
     known = F.col(cluster_column).isNotNull() if cluster_column else whole_text(text_column) != ""
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                       whole_text(text_column).alias("text"), F.when(known, cluster).alias("cluster"))
+                       whole_text(text_column).alias("text"), F.when(known, cluster).alias("cluster")).repartition("doc_id", "text")
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def pack_windows(docs: DataFrame, capacity: int = 8192, id_column: str = "doc_id
             places = []
             # Long last pieces first: short ones fill what they leave.
             for k in sorted(range(len(texts)), key=lambda k: -(len(texts[k]) % capacity)):
-                source = bits.setdefault(sources[k], np.uint64(1 << len(bits) % 64))
+                source = bits.setdefault(sources[k] if texts[k] else None, np.uint64(1 << len(bits) % 64))
                 cluster = np.uint64(0 if clusters[k] is None else 1 << clusters[k] % 64)
                 for start in range(0, max(len(texts[k]), 1), capacity):
                     piece = texts[k][start:start + capacity]

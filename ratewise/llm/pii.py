@@ -14,8 +14,6 @@ lengths of the matches and of the gaps between them are summed up.  Equal texts
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,16 +47,17 @@ def _is_valid() -> Column:
 
 def _matches(texts: DataFrame) -> DataFrame:
     """``text_sha256, kind, start, end, value, context`` of all matches of all patterns."""
-    def found(kind: str, pattern: str) -> DataFrame:
+    def found(kind: str, pattern: str) -> Column:
         both = F.arrays_zip(F.split("text", pattern).alias("gap"),
                             F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value"))
-        return (texts.select("text_sha256", F.posexplode(both).alias("number", "match"))
-                .filter("match.value IS NOT NULL")
-                .select("text_sha256", F.lit(kind).alias("kind"), "number", F.length("match.gap").alias("gap"),
-                        F.col("match.value").alias("value"),
-                        F.lower(F.regexp_extract(F.right("match.gap", F.lit(80)), r"(\S+\s+\S+)\s*$", 1)).alias("context")))
-
-    rows = reduce(DataFrame.union, [found(k, p) for k, p in (PATTERNS | {"identifier": IDENTIFIER}).items()]).distinct()
+        return F.transform(both, lambda match, number: F.struct(
+            F.lit(kind).alias("kind"), number.alias("number"), match["gap"].alias("gap"), match["value"].alias("value")))
+
+    every = F.flatten(F.array(*[found(k, p) for k, p in (PATTERNS | {"identifier": IDENTIFIER}).items()]))
+    # Read backwards, a gap begins with the two words before the match, however long they are.
+    context = F.reverse(F.regexp_extract(F.reverse("gap"), r"^\s*+(\S++\s++\S++)", 1))
+    rows = (texts.select("text_sha256", F.inline(every)).filter("value IS NOT NULL")
+            .select("text_sha256", "kind", "number", F.length("gap").alias("gap"), "value", F.lower(context).alias("context")).distinct())
     so_far = Window.partitionBy("text_sha256", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
             .select("text_sha256", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "context"))

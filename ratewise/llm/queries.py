@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import (decontamination, exact_dedup, importance, infilling, line_dedup, near_dedup, packing, pii, quality, sharding,
                           simple8b, tokens)
-from ratewise.llm.rows import whole_text
+from ratewise.llm.rows import free_name, whole_text
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -43,12 +43,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents into shards by their id, then report where each one lies."""
     path = scratch_dir(spark, "shards")
-    sharding.write_shards(read_table(spark, data_dir, "documents"), path, "doc_id", SHARDS)
+    schema = sharding.write_shards(read_table(spark, data_dir, "documents"), path, "doc_id", SHARDS)
     text = whole_text()
-    return sharding.read_shards(spark, path, [
+    placed = sharding.read_shards(spark, path, schema, [
         F.col("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
-    ]).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+    ])
+    return placed.toDF("doc_id", "size", "text_crc32", "law", "grown_shard", "shard", "slot").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training windows, near copies apart."""
-    docs = near_dedup.with_component(read_table(spark, data_dir, "documents"), "near_group")
-    return packing.pack_windows(docs, cluster_column="near_group")
+    docs = read_table(spark, data_dir, "documents")
+    group = free_name(docs, "near_group")
+    return packing.pack_windows(near_dedup.with_component(docs, group), cluster_column=group)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

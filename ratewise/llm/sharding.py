@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratewise.llm.rows import free_name
 
@@ -44,19 +45,21 @@ def shard_of(key: Column, shards: int) -> Column:
     return jumped(F.xxhash64(key))
 
 
-def write_shards(rows: DataFrame, path: str, key_column: str, shards: int) -> None:
+def write_shards(rows: DataFrame, path: str, key_column: str, shards: int) -> StructType:
     """Write all rows and columns as one folder of Parquet files per shard (``shard=<n>``).
 
     Spark sizes the files: a large shard becomes many files, a small one is not split.  An
     existing ``path`` is refused.  If ``rows`` has a column ``shard`` of its own, the folders
-    are named ``shard_`` instead.
+    are named ``shard_`` instead.  Returns the schema to read the shards with; an empty table
+    leaves no files, and reads back empty.
     """
     shard = free_name(rows, "shard")
     (rows.withColumn(shard, shard_of(F.col(key_column), shards)).hint("rebalance", shard)
      .write.partitionBy(shard).parquet(path))
+    return StructType([*rows.schema.fields, StructField(shard, IntegerType())])
 
 
-def read_shards(spark: SparkSession, path: str, columns: list[Column] | None = None) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, schema: StructType, columns: list[Column] | None = None) -> DataFrame:
     """The rows written by :func:`write_shards`, then the shard column and ``slot``.
 
     ``columns`` are expressions over the stored columns, all columns by default.  Numbering
@@ -64,7 +67,7 @@ def read_shards(spark: SparkSession, path: str, columns: list[Column] | None = N
     ``slot`` counts the rows of a shard from 0 without gaps: files in order of their name,
     rows in order within the file.  It gets a trailing ``_`` if the rows had such a column.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
     shard = stored.columns[-1]
     chosen = stored.select(*(columns if columns is not None else stored.columns[:-1]))
     names = chosen.columns

@@ -147,3 +147,13 @@ def repeated_lines(docs: list[tuple], min_docs: int, min_chars: int, keep_first:
                 or keep_first and first[key(x)] == (doc, at)]
         rows.append((doc[0], "\n".join(kept), len(ls), len(ls) - len(kept)))
     return rows
+
+
+def jump_shard(key: int, shards: int) -> int:
+    """Jump consistent hashing of a single key."""
+    key, shard, target = key % 2**64, -1, 0
+    while target < shards:
+        shard = target
+        key = (key * 2862933555777941757 + 1) % 2**64
+        target = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
+    return shard

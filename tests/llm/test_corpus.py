@@ -51,6 +51,12 @@ def test_quality_scores_every_text(spark, docs, empty):
     assert empty.select(model.score()).collect() == []
 
 
+def test_jump_hash_matches_one_key_at_a_time():
+    keys = np.random.default_rng(2).integers(-2**63, 2**63 - 1, 2_000)
+    for n in (1, 2, 7, 24, 1_000):
+        assert sharding.jump_hash(keys, n).tolist() == [brute.jump_shard(int(k), n) for k in keys]
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 20_000)
     for n in (1, 2, 24, 100):
@@ -62,14 +68,15 @@ def test_jump_hash_moves_rows_only_into_the_new_shard():
 def test_shards_hold_every_row_once(spark, docs, empty):
     table = docs.withColumns({"shard": F.lit("own"), "slot": F.lit(1)})
     path = scratch_dir(spark, "test-shards")
-    sharding.write_shards(table, path, "doc_id", 5)
-    back = sharding.read_shards(spark, path)
+    back = sharding.read_shards(spark, path, sharding.write_shards(table, path, "doc_id", 5))
     assert back.columns == [*table.columns, "shard_", "slot_"]
     assert by_row(back.select(table.columns)) == by_row(table)
     slots: dict[int, list] = {}
     for r in back.collect():
         slots.setdefault(r["shard_"], []).append(r["slot_"])
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    nothing = scratch_dir(spark, "test-shards")
+    assert sharding.read_shards(spark, nothing, sharding.write_shards(empty, nothing, "doc_id", 5)).collect() == []
 
 
 def test_packed_ids_round_trip_and_blocks_decode_alone():
@@ -204,6 +211,14 @@ def test_words_before_seeds_reveal_other_identifiers(spark):
     assert spans[20] == "phone:9:18" and spans[21] == "" and spans[0].startswith("phone:16:")
 
 
+def test_words_before_an_identifier_may_be_long(spark):
+    # Invented numbers after a very long word; the last text has another word before the long one.
+    word = "x" * 200
+    texts = [f"call {word} +1 425 555 96{i}4" for i in range(10, 30)] + [f"call {word} 555-96841", f"or {word} 555-96842"]
+    spans = {r.doc_id: r.spans for r in pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert spans[20] == "phone:206:215" and spans[21] == ""
+
+
 def learned(spark, seeds: dict, unseen: dict) -> set:
     """Contexts learned from invented values, one character each."""
     def rows(places: dict) -> list:
@@ -259,6 +274,12 @@ def test_windows_keep_near_copies_apart(spark, tmp_path):
     assert len({r.window_id for r in packed}) == len(near)
 
 
+def test_windows_mix_sources_however_rows_are_stored(spark):
+    rows = [(i, prose(i, 8), "en", f"src{i // 100}", 0) for i in range(400)] + [(1000 + i, "", "en", "src0", 0) for i in range(50)]
+    packed = packing.pack_windows(spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, "source"), capacity=1_000).collect()
+    assert len(packed) == 450 and len({r.window_id for r in packed}) <= 160
+
+
 def test_open_windows_choose_the_tightest_compatible_one():
     rng = random.Random(6)
     capacity, packed, plain = 100, packing.OpenWindows(100), []

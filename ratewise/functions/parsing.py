@@ -55,7 +55,11 @@ def render_double(c) -> Column:
     """
     c = _col(c)
     plain = c.cast("string")
-    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    # Some doubles are printed with more digits than they need.
+    fewer = [F.format_string(f"%.{digits - 1}E", c) for digits in (15, 16, 17)]
+    shorter = F.coalesce(*[F.when(text.try_cast("double") == c, text) for text in fewer], plain)
+    plain = F.when(F.length(plain) > 16, shorter).otherwise(plain)
+    parts = r"^(-?)([0-9])\.([0-9]+)E([+-]?[0-9]+)$"
     sign, power = F.regexp_extract(plain, parts, 1), F.regexp_extract(plain, parts, 4).try_cast("int")
     digits = F.concat(F.regexp_extract(plain, parts, 2), F.regexp_replace(F.regexp_extract(plain, parts, 3), "0+$", ""))
     fraction = F.substr(digits, power + 2)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.labels import normalise_client, trim_space
 from ratewise.functions.timeparts import utc_date, whole_seconds_between
+from ratewise.operators.running import sums_before
 
 EVENT_COLUMNS = ["rating_id", "user_id", "item_id", "score", "action", "rated_at", "ingested_at", "client"]
 CURRENT_COLUMNS = ["user_id", "item_id", "score", "rated_at", "rating_id"]
@@ -68,6 +69,24 @@ def rating_periods(ratings: DataFrame) -> DataFrame:
             .select(*pair, "valid_from", "valid_to", F.col("_d.score").alias("score"), F.col("_d.rating_id").alias("rating_id")))
 
 
+def rating_context(periods: DataFrame) -> DataFrame:
+    """Each rating with the ratings of its movie, and of its user, that were in force just before it.
+
+    ``periods`` comes from :func:`rating_periods`.  A period adds to the totals from its start and
+    takes the same away at its end, so what is in force just before a time is the sum of all
+    earlier changes.  Ratings made at the same time don't count for each other.
+    """
+    change = [F.struct(F.col(at).alias("rated_at"), F.lit(sign).alias("n"), (F.col("score") * sign).alias("total"))
+              for at, sign in (("valid_from", 1), ("valid_to", -1))]
+    changes = periods.select("user_id", "item_id", "score", F.inline(F.array(*change))).filter("rated_at IS NOT NULL")
+    for side in ("item", "user"):
+        changes = sums_before(changes, f"{side}_id", "rated_at", {f"{side}_ratings": "n", f"{side}_total": "total"})
+    means = {f"{side}_mean": F.when(F.col(f"{side}_ratings") > 0, F.col(f"{side}_total") / F.col(f"{side}_ratings"))
+             for side in ("item", "user")}
+    return changes.filter("n = 1").withColumns(means).select(
+        "user_id", "item_id", "rated_at", "score", "item_ratings", "item_mean", "user_ratings", "user_mean")
+
+
 def event_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(rating_id, reason)`` for every rule each distinct event breaks.
 

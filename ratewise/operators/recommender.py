@@ -58,27 +58,30 @@ def item_ratings(vectors: DataFrame) -> DataFrame:
 
 def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
                 row_key: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
-                upper: bool = False) -> DataFrame:
+                upper: bool = False, partners: DataFrame | None = None) -> DataFrame:
     """All ordered pairs of rows within each group: ``(group, item_a, item_b)``.
 
     ``row_key`` is a column unique per row (it spreads repeated items of one group
     over blocks); it defaults to ``item``.  With ``upper=True`` only pairs with
     ``item_a <= item_b`` are produced (every row pair on the diagonal, half of the
-    rest).  The projected input is checkpointed once: it is read for the group
+    rest).  ``partners`` restricts ``item_b`` to its items.  The projected input is checkpointed once: it is read for the group
     sizes, the pair count and the join, and upstream work is not repeated.  See the
     module notes on blocking.
     """
     row_key = row_key or item
     base = rows.select(group, item, row_key) if row_key != item else rows.select(group, item)
     ensure_checkpoint_dir(rows.sparkSession)
+    if partners is not None:
+        base = base.join(partners.select(item).distinct().withColumn("_wanted", F.lit(1)), item, "left")
     base = base.checkpoint()
-    sizes = base.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    n_partners = F.count(F.lit(1) if partners is None else F.col("_wanted"))
+    sizes = base.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), n_partners.alias("_m")).filter("_m > 0")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
     tagged = base.join(sizes.select(group, blocks.alias("_blocks")), group)
     parts = pair_partitions(sizes)
     left = tagged.select(group, F.pmod(F.xxhash64(F.col(row_key)), F.col("_blocks")).cast("int").alias("_blk"),
                          F.col(item).alias("item_a")).repartition(parts, group, "_blk")
-    right = tagged.select(F.col(group).alias("_g2"),
+    right = (tagged if partners is None else tagged.filter("_wanted = 1")).select(F.col(group).alias("_g2"),
                           F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_blk2"),
                           F.col(item).alias("item_b")).repartition(parts, "_g2", "_blk2")
     cond = (F.col(group) == F.col("_g2")) & (F.col("_blk") == F.col("_blk2"))
@@ -88,9 +91,9 @@ def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
 
 
 def pair_partitions(sizes: DataFrame) -> int:
-    """Partitions for a pair join whose groups have ``_n`` rows each (``Σ n²`` pairs)."""
+    """Partitions for a pair join whose groups have ``_n`` rows on one side and ``_m`` on the other."""
     spark = sizes.sparkSession
-    total = sizes.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+    total = sizes.agg(F.sum(F.col("_n") * F.col("_m"))).first()[0] or 0
     floor = max(spark.sparkContext.defaultParallelism, 1)
     return max(floor, math.ceil(total / PAIRS_PER_PARTITION))
 
@@ -116,6 +119,11 @@ def cooccurrence(rows: DataFrame, group: str = "user_id", row_key: str | None =
     return upper.select(F.inline(both))
 
 
+def cooccurrence_with(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The cells of :func:`cooccurrence` with an ``item_b`` among ``items``, without building the others."""
+    return group_pairs(rows, partners=items).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def restrict_users(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
     """Keep the rating rows of the requested users (a left semi join)."""
     if users is None:
@@ -196,11 +204,11 @@ def explanations(lists: DataFrame, cooc: DataFrame, ratings: DataFrame, movies:
     """The ``k`` rated items that add most to each recommended item's score.
 
     ``lists`` holds recommended items and ``ratings`` the same users' current ratings.
-    Only pairs of a recommended and a rated item are looked up in the co-occurrence matrix.
+    ``cooc`` needs only the cells whose ``item_b`` is recommended.
     """
     reasons = (lists.select("user_id", "item_id", "rec_rank")
                .join(ratings.select("user_id", F.col("item_id").alias("via_item_id"), "score"), "user_id")
-               .join(cooc.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("via_item_id"), "cnt"),
+               .join(cooc.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("via_item_id"), "cnt"),
                      ["item_id", "via_item_id"])
                .withColumn("contribution", F.col("cnt") * F.col("score")).filter("contribution > 0"))
     best = top_k_per_group(reasons, ["user_id", "item_id"], k, [F.desc("contribution"), "via_item_id"], "reason_rank")

@@ -65,12 +65,13 @@ def file_keywords(counts: DataFrame, n_files: DataFrame, k: int = 10) -> DataFra
 
     ``counts`` has ``file_name, word, cnt`` and ``n_files`` one row.  A word weighs its
     count times the logarithm of all files over the files that hold it, so words of every
-    file never appear.  Weights are compared to ten decimals; ties go to the lower word.
+    file never appear.  Weights that differ by less than about one part in 10^9
+    are tied; ties go to the lower word.
     """
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     weighed = (attach_totals(counts.join(files, "word"), n_files).filter(F.col("files") < F.col("n_files"))
                .select("file_name", "word", "cnt", (F.col("cnt") * F.ln(F.col("n_files") / F.col("files"))).alias("weight")))
-    return top_k_per_group(weighed, ["file_name"], k, [F.round("weight", 10).desc(), F.col("word")])
+    return top_k_per_group(weighed, ["file_name"], k, [F.round(F.ln("weight"), 9).desc(), F.col("word")])
 
 
 def distinct_words_approx(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import flow as fl
+from ratewise.operators.sessions import sessions_of
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 from ratewise.sources.text_files import write_lines
@@ -26,6 +27,14 @@ SELECT host, total_bytes, records, CAST(row_number() OVER (ORDER BY total_bytes
 FROM h QUALIFY rank <= 20
 """
 
+TRAFFIC_SESSIONS_SQL = """
+WITH r AS (SELECT *, reported_at - lag(reported_at) OVER (PARTITION BY phone ORDER BY reported_at) <= INTERVAL 30 MINUTE AS goes_on FROM flow_records),
+     s AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY phone ORDER BY reported_at) AS n FROM r)
+SELECT phone, min(reported_at) AS started_at, max(reported_at) AS ended_at, count(*) AS records,
+       CAST(sum(up_flow) AS BIGINT) AS up_total, CAST(sum(down_flow) AS BIGINT) AS down_total
+FROM s GROUP BY phone, n
+"""
+
 HOURLY_FLOW_TOTALS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, reported_at) AS hour_start, count(*) AS records,
        sum(up_flow) AS up_total, sum(down_flow) AS down_total FROM flow_records GROUP BY 1
@@ -57,6 +66,11 @@ def flow_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.flow_by_phone(_records(spark, data_dir))
 
 
+def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's records grouped into sessions at pauses of more than 30 minutes."""
+    return sessions_of(read_table(spark, data_dir, "flow_records"))
+
+
 def top_hosts_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 hosts with the most bytes, ranked."""
     return fl.top_hosts(_records(spark, data_dir))

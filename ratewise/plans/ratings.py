@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
+from ratewise.operators import titles
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -35,6 +36,17 @@ p AS (SELECT *, lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rate
 SELECT user_id, item_id, rated_at AS valid_from, valid_to, score, rating_id FROM p WHERE action = 'rate'
 """
 
+RATING_CONTEXT_SQL = f"""
+WITH p AS ({RATING_HISTORY_SQL}),
+     i AS (SELECT a.user_id, a.item_id, a.valid_from, count(*) AS n, avg(b.score) AS mean FROM p a JOIN p b ON b.item_id = a.item_id
+           AND b.valid_from < a.valid_from AND (b.valid_to IS NULL OR b.valid_to >= a.valid_from) GROUP BY ALL),
+     u AS (SELECT a.user_id, a.item_id, a.valid_from, count(*) AS n, avg(b.score) AS mean FROM p a JOIN p b ON b.user_id = a.user_id
+           AND b.valid_from < a.valid_from AND (b.valid_to IS NULL OR b.valid_to >= a.valid_from) GROUP BY ALL)
+SELECT user_id, item_id, valid_from AS rated_at, score, coalesce(i.n, 0) AS item_ratings, i.mean AS item_mean,
+       coalesce(u.n, 0) AS user_ratings, u.mean AS user_mean
+FROM p LEFT JOIN i USING (user_id, item_id, valid_from) LEFT JOIN u USING (user_id, item_id, valid_from)
+"""
+
 RATING_EVENT_CHECKS_SQL = """
 WITH e AS (SELECT DISTINCT rating_id, item_id, score, action, rated_at, ingested_at FROM ratings)
 SELECT rating_id, 'null_score' AS reason FROM e WHERE action = 'rate' AND score IS NULL
@@ -134,6 +146,17 @@ def rating_history(spark: SparkSession, data_dir: str, dest: str | None = None)
     return write_table(periods, dest or scratch_dir(spark, "rating-history"))
 
 
+def rating_context(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Write a training table: every rating with what was known about its movie and user just before it."""
+    periods = ev.rating_periods(read_table(spark, data_dir, "ratings"))
+    return write_table(ev.rating_context(periods), dest or scratch_dir(spark, "rating-context"))
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New movies whose title is within two edits of one in the catalog."""
+    return titles.similar_titles(read_table(spark, data_dir, "new_movies"), read_table(spark, data_dir, "movies"))
+
+
 def dedup_rating_events(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Write the event log with duplicate deliveries removed; return the table."""
     dest = dest or scratch_dir(spark, "rating-events")

@@ -141,8 +141,9 @@ def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested user's per-rated-item contributions to candidate scores."""
-    cur = _current(spark, data_dir)
-    return rec.partial_scores(rec.cooccurrence(cur), cur, _targets(spark, data_dir))
+    current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()
+    requested = rec.restrict_users(current, _targets(spark, data_dir))
+    return rec.partial_scores(rec.cooccurrence_with(current, requested), requested)
 
 
 def recommendation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +201,8 @@ def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame
     """For each recommended movie, the rated movies that speak most for it."""
     current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()
     users = _targets(spark, data_dir)
-    return rec.explanations(recommend_for(current, users), rec.cooccurrence(current), rec.restrict_users(current, users),
+    lists = recommend_for(current, users).checkpoint()
+    return rec.explanations(lists, rec.cooccurrence_with(current, lists), rec.restrict_users(current, users),
                             read_table(spark, data_dir, "movies"))
 
 
@@ -215,9 +217,9 @@ def campaign_lists(spark: SparkSession, data_dir: str, dest: str | None = None)
     personal = recommend_for(current, requests).checkpoint()
     lists = requests.join(fallbacks.fill_with_popular(personal, current, requests), "user_id")
     # The folder's name may not hold every segment exactly, so the files keep the column too.
-    (lists.select("segment", "user_id", "rank", "item_id", "source", F.col("segment").alias("campaign"))
-     .write.partitionBy("campaign").parquet(dest))
-    return spark.read.parquet(dest).drop("campaign")
+    rows = lists.select("segment", "user_id", "rank", "item_id", "source", F.col("segment").alias("campaign"))
+    rows.write.partitionBy("campaign").parquet(dest)
+    return spark.read.schema(rows.schema).parquet(dest).drop("campaign")
 
 
 def item_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:

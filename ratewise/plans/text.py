@@ -52,7 +52,7 @@ WITH c AS (SELECT * FROM ({WORD_COUNT_BY_FILE_SQL}) WHERE word <> ''),
      f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
      n AS (SELECT count(DISTINCT file_name) AS n FROM text_lines)
 SELECT file_name, word, cnt, cnt * ln(n / files) AS weight,
-       CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(cnt * ln(n / files), 10) DESC, encode(word)) AS INTEGER) AS rank
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(ln(cnt * ln(n / files)), 9) DESC, encode(word)) AS INTEGER) AS rank
 FROM c JOIN f USING (word), n WHERE files < n QUALIFY rank <= 10
 """
 

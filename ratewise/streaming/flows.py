@@ -1,4 +1,4 @@
-"""Running per-subscriber traffic totals from a stream of traffic records."""
+"""Per-subscriber traffic totals and sessions from a stream of traffic records."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import flow as fl
+from ratewise.operators.sessions import SESSION_COLUMNS, join_sessions, sessions_of
 from ratewise.sources.keyed_table import LIVE, KeyedTable
 from ratewise.streaming.common import read_landing, run
 
@@ -39,3 +40,28 @@ def stream_flow_by_phone(spark: SparkSession, landing: str, table_path: str, che
 
     run(totals, publish, checkpoint, "update", available_now=available_now)
     return table
+
+
+def _join_sessions(old: DataFrame, new: DataFrame) -> DataFrame:
+    parts = old.select(*SESSION_COLUMNS).unionByName(new.select(*SESSION_COLUMNS))
+    return join_sessions(parts).withColumn(LIVE, F.lit(True))
+
+
+def stream_traffic_sessions(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                            buckets: int = 64, available_now: bool = True) -> KeyedTable:
+    """Keep a table of every phone's sessions right as records land, however late.
+
+    A batch's records are grouped into sessions first and then joined with the stored ones
+    of their phones, so a late record extends a session or closes the gap between two.  The
+    table remembers which batches it took in, so a repeated batch counts once.
+    """
+    table = KeyedTable(spark, table_path, ["phone"], buckets)
+    if not table.exists():
+        table.create(spark.createDataFrame([], "phone string, started_at timestamp, ended_at timestamp, records bigint, "
+                                               "up_total bigint, down_total bigint"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.apply(sessions_of(batch), _join_sessions, batch_id)
+
+    run(read_landing(spark, landing, RECORD_SCHEMA), publish, checkpoint, "append", available_now=available_now)
+    return table

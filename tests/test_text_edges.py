@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def test_doubles_read_back_from_plain_decimals(spark):
     assert spark.range(1).select(render_double(F.lit(None).cast("double"))).first()[0] is None
 
 
+def test_doubles_are_written_with_the_fewest_digits(spark):
+    rng = np.random.default_rng(8)
+    values = [-1.6130484589462314e17, 2e-3, 1e23, 9007199254740993.0, 0.1 + 0.2, *(rng.normal(size=2_000) * 10.0 ** rng.integers(-30, 30, 2_000)).tolist()]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", render_double("v").alias("text"))
+    for v, text in df.collect():
+        assert float(text) == v and len(text.strip("-0.").replace(".", "").strip("0")) <= len(Decimal(repr(v)).normalize().as_tuple().digits), (v, text)
+
+
 def test_words_with_unusual_line_separators_are_counted(spark, tmp_path):
     (tmp_path / "in" / "sub").mkdir(parents=True)
     (tmp_path / "in" / "sub" / "a+b c%.txt").write_text("x y x y z\u0085\tw", encoding="utf-8")

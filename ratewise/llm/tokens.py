@@ -165,7 +165,7 @@ class Memory:
 class WordEncoder:
     """Encodes texts without added special tokens, remembering about ``max_words`` words."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000, group_size: int = 2_000_000):
+    def __init__(self, path: str, max_words: int = 800_000, group_size: int = 2_000_000):
         from tokenizers import Tokenizer
 
         # Spark runs a task on every core already; the library's own threads only add work.
@@ -177,7 +177,7 @@ class WordEncoder:
         self.added = [t["content"] for t in config.get("added_tokens") or []]
         self.group_size = group_size
         self.words = Memory(self._bare_words if self.rule == BARE else self._encoded, max_words)
-        self.runs, self.letters, self.model = Memory(self._runs, max_words), _byte_letters(), self.tokenizer.model
+        self.runs, self.letters, self.model = Memory(self._runs, max_words // 2), _byte_letters(), self.tokenizer.model
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each has."""
@@ -189,13 +189,21 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
     def _runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self._flat([[token.id for token in self.model.tokenize(run.encode().decode("latin-1").translate(self.letters))]
-                           if run != " " else [] for run in runs])
+        # Visible ASCII stands for itself.
+        written = [run if run.isascii() and run.isprintable() else run.encode().decode("latin-1").translate(self.letters) for run in runs]
+        return self._flat([[token.id for token in self.model.tokenize(run)] if run != " " else [] for run in written])
+
+    def _is_latin(self, text: str) -> bool:
+        """Whether a text has Latin characters only, in lower case too, and no added token."""
+        return ((text.isascii() or bool(_LATIN.fullmatch(text) and _LATIN.fullmatch(text.lower())))
+                and not any(t in text for t in self.added))
 
     def _bare_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of Latin characters have the ids of their runs; others are encoded whole."""
-        latin = np.array([w.isascii() or bool(_LATIN.fullmatch(w) and _LATIN.fullmatch(w.lower())) for w in words])
-        latin &= ~np.array([any(t in w for t in self.added) for w in words])
+        if self._is_latin(" ".join(words)):
+            latin = np.ones(len(words), bool)
+        else:
+            latin = np.fromiter(map(self._is_latin, words), bool, len(words))
         runs = _RUN.findall(" ".join(compress(words, latin)).lower())
         slots = self.runs.look_up(runs, len(runs))
         word = np.cumsum(slots == self.runs.slots[" "])
@@ -215,7 +223,7 @@ class WordEncoder:
         if not _splits_at_space(text):
             return _BARE_WORD.findall(text)
         # Elsewhere Python's lower case may differ from the tokenizer's.
-        if (text.isascii() or _LATIN.fullmatch(text)) and not any(t in text for t in self.added):
+        if self._is_latin(text):
             text = text.lower()
         return text.split()
 

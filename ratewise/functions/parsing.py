@@ -56,7 +56,9 @@ def render_double(c) -> Column:
     c = _col(c)
     plain = c.cast("string")
     # Some doubles are printed with more digits than they need.
-    fewer = [F.format_string(f"%.{digits - 1}E", c) for digits in (15, 16, 17)]
+    # Rounding starts from the printed digits and may go up where the double lies below, so the lower neighbour is tried too.
+    fifteen, sixteen, longest = (F.format_string(f"%.{digits - 1}E", c) for digits in (15, 16, 17))
+    fewer = [fifteen, sixteen, F.regexp_replace(longest, "[0-9]E", "E"), longest]
     shorter = F.coalesce(*[F.when(text.try_cast("double") == c, text) for text in fewer], plain)
     plain = F.when(F.length(plain) > 16, shorter).otherwise(plain)
     parts = r"^(-?)([0-9])\.([0-9]+)E([+-]?[0-9]+)$"

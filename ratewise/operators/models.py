@@ -1,4 +1,4 @@
-"""Rating models: matrix factorisation and a score predictor.
+"""Rating models: matrix factorisation, a score predictor and the risk that users fall silent.
 
 Factorisation uses Spark ML's alternating least squares, which partitions users
 and items into blocks and exchanges factor blocks between them, so no factor
@@ -9,11 +9,15 @@ distributed position helper and mapped back afterwards.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.ordering import attach_totals, with_positions
+from ratewise.operators.running import DAY_MICROS
 from ratewise.session import ensure_checkpoint_dir
 
 
@@ -83,3 +87,42 @@ def bias_predict(pairs: DataFrame, mu: DataFrame, user_bias: DataFrame, item_bia
 
 def rmse(df: DataFrame, truth: str = "score", pred: str = "predicted") -> float:
     return df.agg(F.sqrt(F.avg((F.col(truth) - F.col(pred)) ** 2))).first()[0]
+
+
+ACTIVITY_FEATURES = ["recency", "tenure", "events", "recent_events", "older_events"]
+
+
+def activity_features(events: DataFrame, until: str, days: int) -> DataFrame:
+    """One row for each user with an event before ``until``: how long, how often and how lately they were active.
+
+    ``events`` has ``user_id, rated_at``.  Recent events lie in the last ``days`` days, older ones in as
+    many days before.  All features are logarithms of one plus a count of days or events.
+    """
+    end = F.lit(until).cast("timestamp")
+    ago = (F.unix_micros(end) - F.unix_micros("rated_at")) / DAY_MICROS
+    counted = events.filter(F.col("rated_at") < end).groupBy("user_id").agg(
+        F.min(ago).alias("recency"), F.max(ago).alias("tenure"), F.count(F.lit(1)).alias("events"),
+        F.count_if(ago <= days).alias("recent_events"), F.count_if((ago > days) & (ago <= 2 * days)).alias("older_events"))
+    return counted.select("user_id", *[F.log1p(c).alias(c) for c in ACTIVITY_FEATURES])
+
+
+def silent_users(events: DataFrame, users: DataFrame, start: str, end: str) -> DataFrame:
+    """``users`` with ``lapsed``: whether they have no event from ``start`` until before ``end``."""
+    active = (events.filter((F.col("rated_at") >= F.lit(start).cast("timestamp")) & (F.col("rated_at") < F.lit(end).cast("timestamp")))
+              .select("user_id").distinct().withColumn("_active", F.lit(True)))
+    return users.join(active, "user_id", "left").withColumn("lapsed", F.col("_active").isNull()).drop("_active")
+
+
+def lapse_risk(past: DataFrame, now: DataFrame) -> DataFrame:
+    """``now`` with ``lapse_risk``: a logistic regression's probability, learned from the ``lapsed`` users of ``past``.
+
+    Both have the columns of :func:`activity_features`.  If nobody is known to have lapsed
+    or stayed, the risk is the share that lapsed, counting one more user of either sort.
+    """
+    known = past.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
+    if not known[0] or not known[1]:
+        return now.withColumn("lapse_risk", F.lit((known[0] + 1) / (known[0] + known[1] + 2)))
+    assembler = VectorAssembler(inputCols=ACTIVITY_FEATURES, outputCol="_features")
+    train = assembler.transform(past).select("_features", F.col("lapsed").cast("double").alias("_label"))
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_p", regParam=1e-3).fit(train)
+    return model.transform(assembler.transform(now)).withColumn("lapse_risk", vector_to_array("_p")[1]).select(*now.columns, "lapse_risk")

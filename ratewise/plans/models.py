@@ -119,3 +119,18 @@ def recommendation_holdout_eval(spark: SparkSession, data_dir: str, cut: str = C
     return (n_test.join(hits, "user_id", "left")
             .select("user_id", "n_test", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                     (F.coalesce("hits", F.lit(0)) / F.lit(float(k))).alias("precision")))
+
+
+def lapse_prediction(spark: SparkSession, data_dir: str, before: str = "2024-07-01T00:00:00Z", cut: str = "2024-10-01T00:00:00Z",
+                     end: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """For every user known at the cut, the risk of falling silent until ``end``, and whether they did.
+
+    The model learns from who fell silent between ``before`` and the cut, so it knows nothing
+    that happened later.  Returns ``(user_id, lapse_risk, lapsed)``.
+    """
+    log = read_table(spark, data_dir, "ratings")
+    events = log.groupBy("user_id", "rating_id").agg(F.min("rated_at").alias("rated_at")).checkpoint()
+    days = (dt.datetime.fromisoformat(cut) - dt.datetime.fromisoformat(before)).days
+    past = md.silent_users(events, md.activity_features(events, before, days), before, cut)
+    now = md.lapse_risk(past, md.activity_features(events, cut, days)).select("user_id", "lapse_risk")
+    return md.silent_users(events, now, cut, end)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
-from ratewise.operators import fallbacks
+from ratewise.operators import diversity, fallbacks
 from ratewise.operators.blocked import blocked_scores, cooc_size_bounds
+from ratewise.operators.sequences import frequent_sequences
 from ratewise.plans.ratings import CURRENT_RATINGS_SQL, genres_sql, write_table
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
@@ -197,6 +198,19 @@ def heavy_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.heavy_pairs_approx(_current(spark, data_dir))
 
 
+def diverse_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 lists for the requested users without movies that nearly the same people rate."""
+    current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()
+    users = _targets(spark, data_dir)
+    scores = rec.scores_for_users(current, users).filter("rec_score > 0")
+    return diversity.diverse_lists(scores.join(rec.restrict_users(current, users), ["user_id", "item_id"], "left_anti"), current)
+
+
+def rating_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie sequences that at least 20 users and 2% of all users rate in the same order."""
+    return frequent_sequences(_current(spark, data_dir))
+
+
 def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recommended movie, the rated movies that speak most for it."""
     current = _current(spark, data_dir).select("user_id", "item_id", "score").checkpoint()

@@ -64,12 +64,16 @@ def test_sequences_of_any_length_are_counted(spark):
     assert max(len(i) for i, _ in expected) >= 4
 
 
-def test_risks_rank_users_who_fall_silent_and_ignore_the_future(spark, data_root, tmp_path):
-    rows = models.lapse_prediction(spark, f"{data_root}/sf0.1").collect()
+@pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1"])
+def test_risks_rank_users_who_fall_silent(spark, data_root, data_set):
+    rows = models.lapse_prediction(spark, f"{data_root}/{data_set}").collect()
     silent, active = ([r.lapse_risk for r in rows if r.lapsed == x] for x in (True, False))
     ahead = sum((a > b) + (a == b) / 2 for a in silent for b in active)
     assert ahead / len(silent) / len(active) >= 0.8
     assert abs(sum(r.lapse_risk for r in rows) / len(rows) - len(silent) / len(rows)) < 0.05
+
+
+def test_risks_ignore_the_future(spark, data_root, tmp_path):
     log = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
     log.filter(F.col("rated_at") < F.lit("2024-10-01T00:00:00Z").cast("timestamp")).write.parquet(f"{tmp_path}/ratings.parquet")
     full, earlier = ({r.user_id: r for r in models.lapse_prediction(spark, folder).collect()} for folder in (f"{data_root}/sf0.001", str(tmp_path)))

@@ -11,6 +11,7 @@ any other file, texts are encoded whole.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
@@ -162,6 +163,21 @@ class Memory:
         return self.ids[_places((np.cumsum(self.sizes) - self.sizes)[slots], self.sizes[slots])]
 
 
+def _without_cycles(encode: Callable) -> Callable:
+    """Run a function that makes many lists but no reference cycles without Python's search for cycles."""
+    @functools.wraps(encode)
+    def run(*args):
+        active = gc.isenabled()
+        gc.disable()
+        try:
+            return encode(*args)
+        finally:
+            if active:
+                gc.enable()
+
+    return run
+
+
 class WordEncoder:
     """Encodes texts without added special tokens, remembering about ``max_words`` words."""
 
@@ -240,6 +256,7 @@ class WordEncoder:
             sizes = list(map(len, found))
             yield np.repeat(numbers, sizes), self.words, self.words.look_up(chain.from_iterable(found), sum(sizes))
 
+    @_without_cycles
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
         counts = np.zeros(len(texts), np.int64)
@@ -247,6 +264,7 @@ class WordEncoder:
             counts += np.bincount(numbers, memory.sizes[slots], len(texts)).astype(np.int64)
         return counts
 
+    @_without_cycles
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
         counts, parts = np.zeros(len(texts), np.int64), [np.empty(0, np.uint32)]

@@ -15,11 +15,13 @@ import gc
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, compress, count
+from collections.abc import Callable, Iterator
+from itertools import chain, compress, count, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,27 +116,14 @@ def _places(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shift + np.arange(len(shift))
 
 
-class _Slots(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = slot = len(self)
-        return slot
-
-
 class Memory:
     """Token ids of about ``limit`` words; ``learn`` gives the ids of new ones and how many each has.
 
-    When the memory is full, words used only once since the last clean-up are forgotten.
+    When the memory is full, words looked up only once since the last clean-up are forgotten.
     """
 
     def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int):
-        self.learn, self.limit, self.slots = learn, limit, _Slots()
+        self.learn, self.limit, self.slots = learn, limit, {}
         self.ids, self.sizes, self.uses = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _forget_rare(self) -> None:
@@ -143,21 +132,27 @@ class Memory:
             kept = self.uses > np.median(self.uses[kept])
         self.ids = self.ids[np.repeat(kept, self.sizes)]
         self.sizes, self.uses = self.sizes[kept], np.zeros(kept.sum(), np.int64)
-        words, self.slots = compress(self.slots, kept.tolist()), _Slots()
-        self.slots.update(zip(words, count()))
+        self.slots = dict(zip(compress(self.slots, kept.tolist()), count()))
 
-    def look_up(self, words: Iterable[str], n: int) -> np.ndarray:
-        """The slots of ``n`` words, valid until the next call."""
+    def look_up(self, words: pa.StringArray) -> np.ndarray:
+        """The slots of the words, valid until the next call.
+
+        Arrow finds the distinct words, so that only those become Python strings.
+        """
         if len(self.slots) > self.limit:
             self._forget_rare()
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, n)
-        if self.slots.new:
-            ids, sizes = self.learn(self.slots.new)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            unknown, slots[new] = distinct[new].tolist(), len(self.slots) + np.arange(len(new))
+            self.slots.update(zip(unknown, slots[new].tolist()))
+            ids, sizes = self.learn(unknown)
             self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
             self.uses = np.append(self.uses, np.zeros(len(sizes), np.int64))
-            self.slots.new = []
-        self.uses += np.bincount(slots, minlength=len(self.uses))
-        return slots
+        self.uses[slots] += 1
+        return slots[words.indices.to_numpy()]
 
     def ids_of(self, slots: np.ndarray) -> np.ndarray:
         return self.ids[_places((np.cumsum(self.sizes) - self.sizes)[slots], self.sizes[slots])]
@@ -220,9 +215,8 @@ class WordEncoder:
             latin = np.ones(len(words), bool)
         else:
             latin = np.fromiter(map(self._is_latin, words), bool, len(words))
-        runs = _RUN.findall(" ".join(compress(words, latin)).lower())
-        slots = self.runs.look_up(runs, len(runs))
-        word = np.cumsum(slots == self.runs.slots[" "])
+        slots = self.runs.look_up(pa.array(_RUN.findall(" ".join(compress(words, latin)).lower()), pa.string()))
+        word = np.cumsum(slots == self.runs.slots.get(" "))
         ids, sizes = self._encoded(list(compress(words, ~latin)))
         found = np.zeros(len(words), np.int64)
         found[latin] = np.bincount(word, self.runs.sizes[slots], latin.sum())[:latin.sum()]
@@ -233,15 +227,19 @@ class WordEncoder:
         firsts[order] = np.cumsum(found[order]) - found[order]
         return ids[_places(firsts, found)], found
 
-    def _split(self, text: str) -> list[str]:
-        if self.rule == SPACED:
-            return split_words(text)
-        if not _splits_at_space(text):
-            return _BARE_WORD.findall(text)
-        # Elsewhere Python's lower case may differ from the tokenizer's.
+    def _parted(self, text: str) -> str:
+        """The text with only ASCII white space between words; in lower case if that can't differ from the tokenizer's."""
         if self._is_latin(text):
             text = text.lower()
-        return text.split()
+            if "\x85" not in text and "\xa0" not in text:
+                return text
+        return " ".join(text.split() if _splits_at_space(text) else _BARE_WORD.findall(text))
+
+    def _split(self, texts: list[str]) -> pa.ListArray:
+        """The words of each text."""
+        if self.rule == SPACED:
+            return pa.array(map(split_words, texts), pa.list_(pa.string()))
+        return pc.ascii_split_whitespace(pa.array(map(self._parted, texts), pa.string()))
 
     def _groups(self, texts: list[str]) -> Iterator[tuple[np.ndarray, Memory, np.ndarray]]:
         """For each group of pieces: the text number of every word, and the words' slots in a memory."""
@@ -252,9 +250,8 @@ class WordEncoder:
                 whole.ids, whole.sizes = self._encoded(list(parts))
                 yield np.array(numbers), whole, np.arange(len(parts))
                 continue
-            found = list(map(self._split, parts))
-            sizes = list(map(len, found))
-            yield np.repeat(numbers, sizes), self.words, self.words.look_up(chain.from_iterable(found), sum(sizes))
+            words = self._split(parts)
+            yield np.repeat(numbers, words.value_lengths()), self.words, self.words.look_up(words.flatten())
 
     @_without_cycles
     def count(self, texts: list[str]) -> np.ndarray:

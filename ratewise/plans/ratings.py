@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
-from ratewise.operators import titles
+from ratewise.operators import samples, titles
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -86,6 +86,13 @@ SELECT g.genre, count(DISTINCT c.item_id) AS n_movies, count(*) AS n_ratings, av
 FROM ({CURRENT_RATINGS_SQL}) c JOIN ({GENRES_SQL}) g USING (item_id) GROUP BY g.genre
 """
 
+RATING_SAMPLE_SQL = f"""
+SELECT g.genre, CAST(date_trunc('month', c.rated_at) AS DATE) AS month, count(*) OVER (PARTITION BY g.genre, month) AS n_ratings,
+       c.rating_id, c.user_id, c.item_id, c.score
+FROM ({CURRENT_RATINGS_SQL}) c JOIN ({GENRES_SQL}) g USING (item_id)
+QUALIFY row_number() OVER (PARTITION BY g.genre, month ORDER BY md5('0:' || c.rating_id), c.rating_id) <= 100
+"""
+
 USER_GENRE_PROFILE_SQL = f"""
 SELECT c.user_id, g.genre, count(*) AS n_ratings, avg(c.score) AS mean_score
 FROM ({CURRENT_RATINGS_SQL}) c JOIN ({GENRES_SQL}) g USING (item_id) GROUP BY c.user_id, g.genre
@@ -189,6 +196,11 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.genre_rating_stats(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
+def rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of 100 current ratings for each genre and month."""
+    return samples.rating_sample(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre: current ratings and mean score."""
     return ev.user_genre_profile(current_of(spark, data_dir), read_table(spark, data_dir, "movies"))

@@ -1,6 +1,6 @@
 """Graph algorithms over the item co-rating graph, as iterated DataFrame joins.
 
-Both algorithms keep one row per node and one row per directed edge, never a
+All of them keep one row per node and one row per directed edge, never a
 node's whole neighbourhood in one value.  Each round's state is written with a
 reliable ``checkpoint()`` to the shared checkpoint folder, so the lineage stays
 one round long and a lost executor recomputes at most one round.  The driver
@@ -10,12 +10,13 @@ whether to stop.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import ensure_checkpoint_dir
+from ratewise.session import ensure_checkpoint_dir, scratch_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -49,6 +50,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return parents.withColumnRenamed("parent", "component")
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, neighbours, core)``: how deep each node lies in the dense part of a graph.
+
+    ``core`` is the largest ``k`` for which the node belongs to a set of nodes that all have at
+    least ``k`` neighbours within the set.  ``edges`` has ``src`` and ``dst`` (either direction is
+    enough); loops and repeats don't count, and a node without edges has core 0.
+
+    Every node starts from its number of neighbours.  In each round it takes the largest ``k``
+    for which ``k`` of its neighbours still stand at ``k`` or more, so all nodes of too low a
+    degree are peeled at once.  Values only fall and never below the core; a round that changes
+    none has reached it.  Neighbours are counted by value before they meet, so a node with very
+    many of them takes no more than a row for each distinct value.  Values are written and read
+    again each round, which shows Spark their size: while they are small, edges stay in place.
+    """
+    spark = nodes.sparkSession
+    folder = scratch_dir(spark, "cores")
+    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .filter(F.col("src") != F.col("dst")).distinct())
+    both = _written(both, f"{folder}/edges")
+    degrees = _written(both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")), f"{folder}/degrees")
+    cores = degrees.withColumnRenamed("neighbours", "core")
+    downwards = Window.partitionBy("node").orderBy(F.desc("value"))
+    for turn in itertools.count():
+        counts = (both.join(cores.select(F.col("node").alias("dst"), F.col("core").alias("value")), "dst")
+                  .groupBy(F.col("src").alias("node"), "value").agg(F.count(F.lit(1)).alias("n")))
+        reached = counts.withColumn("reached", F.least("value", F.sum("n").over(downwards)))
+        found = reached.groupBy("node").agg(F.max("reached").alias("core")).join(cores.withColumnRenamed("core", "old"), "node")
+        found = _written(found, f"{folder}/round-{turn}")
+        cores = found.select("node", "core")
+        if found.filter(F.col("core") < F.col("old")).isEmpty():
+            break
+    none = F.lit(0).cast("bigint")
+    return (nodes.select("node").distinct().join(degrees, "node", "left").join(cores, "node", "left")
+            .select("node", F.coalesce("neighbours", none).alias("neighbours"), F.coalesce("core", none).alias("core")))
+
+
 def _stationary(nodes: DataFrame, flow: Callable[[DataFrame], DataFrame], damping: float, tol: float) -> DataFrame:
     """Power iteration of a damped walk; ``flow`` gives ``(node, _in)``, the rank that edges carry to each node."""
     nodes = nodes.select("node").distinct().checkpoint()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.parsing import render_double, strict_double
 from ratewise.operators import matrix as mx
+from ratewise.operators.factors import singular_vectors
 from ratewise.operators.ordering import with_positions
 from ratewise.session import scratch_dir
 from ratewise.sources.matrix_text import matrix_cells, matrix_errors
@@ -170,3 +171,11 @@ def matrix_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of neighbouring matrices, written as matrix text."""
     root = scratch_dir(spark, "products")
     return multiply_matrix_text(_lines(spark, data_dir), f"{root}/products", f"{root}/errors")
+
+
+def matrix_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five leading singular vectors of every matrix: what its rows and columns have in common.
+
+    Lines with a value that is no number are left out, as in :func:`matrix_multiply_job`.
+    """
+    return singular_vectors(matrix_cells(_lines(spark, data_dir), numeric=True).withColumn("val", strict_double("val")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.labels import normalise_label
 from ratewise.functions.timeparts import utc_hour_start
 from ratewise.operators.ordering import top_k
+from ratewise.operators.shifts import level_shifts
 
 
 def flow_total(records: DataFrame, up_col: str = "up_flow", down_col: str = "down_flow") -> DataFrame:
@@ -67,3 +68,17 @@ def flow_quantiles_approx(records: DataFrame, accuracy: int = 1_000) -> DataFram
     per_host = complete.groupBy(normalise_label("host").alias("host")).agg(q.alias("_q"))
     return per_host.select("host", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                            F.col("_q")[2].alias("p99"))
+
+
+def traffic_shifts(records: DataFrame) -> DataFrame:
+    """``(host, shifted_at, bytes_before, bytes_after)``: hours at which a normalised host's traffic level shifts.
+
+    The level is the typical (geometric mean) number of bytes in an hour, over the hours with
+    complete records, so a single huge transfer doesn't count as a shift.  Negative flows count as none.
+    """
+    size = F.greatest(F.col("up_flow") + F.col("down_flow"), F.lit(0))
+    hours = (records.filter(F.col("host").isNotNull() & F.col("up_flow").isNotNull() & F.col("down_flow").isNotNull())
+             .groupBy(normalise_label("host").alias("series"), utc_hour_start("reported_at").alias("at"))
+             .agg(F.log1p(F.sum(size)).alias("level")))
+    return level_shifts(hours).select(F.col("series").alias("host"), F.col("at").alias("shifted_at"),
+                                      F.expm1("before").alias("bytes_before"), F.expm1("after").alias("bytes_after"))

@@ -84,3 +84,8 @@ def hourly_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of record bytes per host."""
     return fl.flow_quantiles_approx(_records(spark, data_dir))
+
+
+def traffic_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours at which a host's traffic level shifts, with the level on both sides."""
+    return fl.traffic_shifts(_records(spark, data_dir))

@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from html.parser import HTMLParser
 
 import xxhash
 
@@ -157,3 +158,47 @@ def jump_shard(key: int, shards: int) -> int:
         key = (key * 2862933555777941757 + 1) % 2**64
         target = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
     return shard
+
+
+class _Page(HTMLParser):
+    """Walks a page tag by tag and keeps what a reader sees, its title and its links."""
+
+    blocks = set("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 article section header footer nav blockquote pre".split())
+    hidden = {"script", "style", "template", "noscript", "title"}
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.lines, self.title, self.links, self.inside = [""], "", [], None
+
+    def handle_starttag(self, tag, attrs):
+        if tag in self.hidden and not self.inside:
+            self.inside = tag
+        if tag in self.blocks and not self.inside:
+            self.lines.append("")
+        if tag == "a" and dict(attrs).get("href"):
+            self.links.append(dict(attrs)["href"])
+
+    def handle_endtag(self, tag):
+        if tag == self.inside:
+            self.inside = None
+            self.lines[-1] += " "
+        elif tag in self.blocks and not self.inside:
+            self.lines.append("")
+
+    def handle_comment(self, data):
+        self.lines[-1] += " "
+
+    def handle_data(self, data):
+        if not self.inside:
+            self.lines[-1] += data.replace("\n", " \n ")
+        elif self.inside == "title":
+            self.title += data
+
+
+def page(html: str) -> tuple[str, str, list[str]]:
+    """Visible text, title and links of a well-formed page."""
+    walk = _Page()
+    walk.feed(html)
+    walk.close()
+    lines = [" ".join(line.split()) for whole in walk.lines for line in whole.split("\n")]
+    return "\n".join(filter(None, lines)), " ".join(walk.title.split()), walk.links

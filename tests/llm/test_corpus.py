@@ -335,6 +335,19 @@ def test_derivatives_round_trip_through_warc_files(spark):
     assert warc.build_derivatives(spark.createDataFrame([], names)).collect() == []
 
 
+def test_derivatives_match_a_walk_through_the_page():
+    rng = random.Random(12)
+    parts = ["<p>", "</p>", "<br>", "<b>", "</b>", '<div class="x">', "</div>", "<h2>", "</h2>", "<span title='p'>", "</span>", "\n", " ",
+             "caf&eacute;", "a &lt; b", "&amp;amp;", "word", "中文", "1 > 0", "<!-- <p>never</p> -->", "<script>if (a<b) x('<p>')</script>",
+             "<style>p{}</style>", "<noscript>off</noscript>", "<a href='/u?a=1&amp;b=2'>", "<a class=c href=/v>", '<a name="n">', "</a>", "<img alt='q'>"]
+    for turn in range(400):
+        body = "".join(rng.choices(parts, k=rng.randrange(40)))
+        page = f"<html><title>T {turn} &amp;\n more</title><body>{body}</body></html>"
+        text, title, links = brute.page(page)
+        assert warc.visible_text(page) == text, page
+        assert warc.page_fields("", page).splitlines() == [f"title: {title}", *(f"outlink: {link}" for link in links)], page
+
+
 def test_links_need_no_quotes():
     page = """<a href=/x>1</a> <A class=b HREF = /y?a=1&amp;b=2 id=c>2</A> <a title="no href=/no" href='/z'>3</a> <a data-href=/no href="/q r">4</a>
         <a title=it's href=/s>5</a> <a title="href=/no">6</a> <a href=>7</a> <a href="">8</a>"""

@@ -64,7 +64,8 @@ def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
     ``row_key`` is a column unique per row (it spreads repeated items of one group
     over blocks); it defaults to ``item``.  With ``upper=True`` only pairs with
     ``item_a <= item_b`` are produced (every row pair on the diagonal, half of the
-    rest).  ``partners`` restricts ``item_b`` to its items.  The projected input is checkpointed once: it is read for the group
+    rest).  ``partners`` restricts ``item_b`` to its items, within each group if it has the ``group``
+    column too.  The projected input is checkpointed once: it is read for the group
     sizes, the pair count and the join, and upstream work is not repeated.  See the
     module notes on blocking.
     """
@@ -72,7 +73,8 @@ def group_pairs(rows: DataFrame, group: str = "user_id", item: str = "item_id",
     base = rows.select(group, item, row_key) if row_key != item else rows.select(group, item)
     ensure_checkpoint_dir(rows.sparkSession)
     if partners is not None:
-        base = base.join(partners.select(item).distinct().withColumn("_wanted", F.lit(1)), item, "left")
+        keys = [group, item] if group in partners.columns else [item]
+        base = base.join(partners.select(*keys).distinct().withColumn("_wanted", F.lit(1)), keys, "left")
     base = base.checkpoint()
     n_partners = F.count(F.lit(1) if partners is None else F.col("_wanted"))
     sizes = base.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), n_partners.alias("_m")).filter("_m > 0")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from collections import Counter
 
 import pytest
 
@@ -157,9 +158,14 @@ def test_events_that_arrive_days_late_still_count(spark):
     assert [r.rates for r in table.read().collect()] == [3]
 
 
-def test_changed_pairs_come_in_bounded_frames():
-    universe, changed = set(range(7)), {2, 5, 6}
-    frames = list(rs._pairs_touching(universe, changed, 1, rows=8))
-    assert max(map(len, frames)) <= 8
-    pairs = [p for f in frames for p in zip(f["item_a"].tolist(), f["item_b"].tolist())]
-    assert sorted(pairs) == [(a, b) for a in range(7) for b in range(7) if {a, b} & changed]
+def test_changed_items_give_the_change_of_all_pair_counts(spark):
+    # Per user: rated items before and after; the last user's sets are equal.
+    users = {1: ({1, 2, 3}, {2, 3, 4, 5}), 2: (set(), set(range(12))), 3: ({2, 7}, set()), 4: ({1, 2}, {1, 2, 9}), 5: ({3}, {3})}
+    rows = [(u, i, int(i in before), int(i in after)) for u, (before, after) in users.items() for i in before | after]
+    expected = Counter()
+    for before, after in users.values():
+        expected.update((a, b) for a in after for b in after)
+        expected.subtract((a, b) for a in before for b in before)
+    got = rs.pairs_of_changed_items(spark.createDataFrame(rows, rs.CHANGE_SCHEMA)).collect()
+    assert len(got) == len({(r.item_a, r.item_b) for r in got})
+    assert {(r.item_a, r.item_b): r.delta for r in got} == {pair: n for pair, n in expected.items() if n}

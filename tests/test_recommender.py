@@ -48,6 +48,15 @@ def test_pairs_and_cooccurrence(spark):
             assert cells.get((a, b), 0) == cnt
 
 
+def test_cells_of_some_items_count_every_user(spark):
+    r = _ratings(spark)
+    wanted = r.filter("user_id = 3 AND item_id = 107")  # has a user_id too, which must not limit the count
+    cells = {(x.item_a, x.item_b): x.cnt for x in rec.cooccurrence_with(r, wanted).collect()}
+    assert cells == {(101, 107): 1, (104, 107): 1, (105, 107): 1, (107, 107): 1}
+    cells = {(x.item_a, x.item_b): x.cnt for x in rec.cooccurrence_with(r, r.filter("user_id = 1")).collect()}
+    assert cells[(104, 101)] == 4 and cells[(102, 103)] == 3
+
+
 def test_blocked_pairs_equal_unblocked(spark):
     r = _ratings(spark)
     plain = sorted(map(tuple, rec.item_pairs(r).collect()))

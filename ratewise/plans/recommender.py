@@ -14,6 +14,7 @@ from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
 from ratewise.operators import diversity, fallbacks
 from ratewise.operators.blocked import scores_from_ratings
+from ratewise.operators.pairs import pair_counts
 from ratewise.operators.sequences import frequent_sequences
 from ratewise.plans.ratings import CURRENT_RATINGS_SQL, genres_sql, write_table
 from ratewise.session import scratch_dir
@@ -184,7 +185,8 @@ def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Association rules between items co-rated by at least 20 users."""
     cur = _current(spark, data_dir)
     n_users = cur.agg(F.count_distinct("user_id").alias("n_users"))
-    return rec.association_rules(rec.cooccurrence(cur), n_users, 20)
+    frequent = rec.mirrored(pair_counts(cur, min_count=20))  # each item of such a pair has as many users itself
+    return rec.association_rules(frequent, n_users, 20)
 
 
 def heavy_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ratewise.operators import events as ev
 from ratewise.operators import recommender as rec
 from ratewise.operators import diversity, fallbacks
 from ratewise.operators.blocked import scores_from_ratings
-from ratewise.operators.pairs import pair_counts
+from ratewise.operators.pairs import pair_counts, top_partners
 from ratewise.operators.sequences import frequent_sequences
 from ratewise.plans.ratings import CURRENT_RATINGS_SQL, genres_sql, write_table
 from ratewise.session import scratch_dir
@@ -178,7 +178,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str, dest: str | None = N
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten movies most often co-rated with it."""
-    return rec.similar_items(rec.cooccurrence(_current(spark, data_dir)))
+    return rec.similar_items(top_partners(_current(spark, data_dir), 10), 10)
 
 
 def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

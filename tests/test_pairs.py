@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.operators import pairs
+from ratewise.operators import recommender as rec
 
 
 @pytest.mark.parametrize("table_cells", [0, 1_000_000])
@@ -31,3 +33,30 @@ def test_only_rating_rows_are_shuffled(spark):
     ratings = spark.range(3000).selectExpr("id % 3 AS user_id", "id AS item_id")
     plan = pairs.pair_counts(ratings)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("table_cells", [0, 1_000_000])
+def test_top_partners_hold_the_most_frequent_and_little_else(spark, monkeypatch, table_cells):
+    ratings = spark.range(3000).selectExpr("id % 40 AS user_id", "id * id % 211 AS item_id").distinct().checkpoint()
+    monkeypatch.setattr(pairs, "PAIRS_PER_PIECE", 10_000)
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 2_000)
+    monkeypatch.setattr(pairs, "TABLE_CELLS", table_cells)
+    cells = rec.cooccurrence(ratings)
+    top = pairs.top_partners(ratings, 3).checkpoint()
+    assert sorted(rec.similar_items(top, 3).collect()) == sorted(rec.similar_items(cells, 3).collect())
+    assert top.count() < cells.count() / 2
+
+
+@pytest.mark.parametrize("table_cells", [0, 1_000_000])
+def test_changes_lead_from_old_to_new_counts(spark, monkeypatch, table_cells):
+    monkeypatch.setattr(pairs, "PAIRS_PER_PIECE", 100)
+    monkeypatch.setattr(pairs, "TABLE_CELLS", table_cells)
+    rows = spark.range(600).selectExpr("id % 23 AS user_id", "id * id % 41 AS item_id", "int(id % 5 > 0) AS was", "int(id % 7 > 0) AS now")
+    rows = rows.groupBy("user_id", "item_id").agg(F.max("was").alias("was"), F.min("now").alias("now")).checkpoint()
+
+    def counts(df):
+        return {tuple(sorted(r[:2])): r.cnt for r in df.collect()}
+
+    old, new = counts(pairs.pair_counts(rows.filter("was = 1"))), counts(pairs.pair_counts(rows.filter("now = 1")))
+    expected = {pair: new.get(pair, 0) - old.get(pair, 0) for pair in old | new}
+    assert counts(pairs.pair_changes(rows)) == {pair: n for pair, n in expected.items() if n}

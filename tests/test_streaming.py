@@ -63,6 +63,7 @@ def test_cooccurrence_follows_withdrawals_and_late_events(spark):
     table = rs.stream_cooccurrence(spark, landing, f"{root}/t", f"{root}/cp", buckets=4)
     expected = sorted(map(tuple, rec.cooccurrence(ev.current_ratings(df)).collect()))
     assert sorted(map(tuple, rs.read_cooccurrence(table).collect())) == expected
+    assert table.read_all().filter("item_a > item_b").isEmpty()  # each pair is stored once
 
 
 def _events(spark, rows):

@@ -60,3 +60,8 @@ def test_changes_lead_from_old_to_new_counts(spark, monkeypatch, table_cells):
     old, new = counts(pairs.pair_counts(rows.filter("was = 1"))), counts(pairs.pair_counts(rows.filter("now = 1")))
     expected = {pair: new.get(pair, 0) - old.get(pair, 0) for pair in old | new}
     assert counts(pairs.pair_changes(rows)) == {pair: n for pair, n in expected.items() if n}
+
+
+def test_items_that_were_and_are_absent_count_nothing(spark):
+    changes = spark.createDataFrame([(1, 5, 0, 1), (1, 6, 0, 0)], "user_id long, item_id long, was int, now int")
+    assert [tuple(r) for r in pairs.pair_changes(changes).collect()] == [(5, 5, 1)]

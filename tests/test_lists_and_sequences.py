@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators.diversity import diverse_lists
+from ratewise.operators.diversity import diverse_lists, lists_of_best
 from ratewise.operators.sequences import frequent_sequences
 from ratewise.plans import models, recommender
 
@@ -41,6 +41,23 @@ def test_places_go_to_the_best_dissimilar_candidate(spark, pool):
     assert diverse_lists(candidates.limit(0), current).collect() == []
 
 
+def test_further_candidates_are_asked_for_undecided_users_only(spark):
+    # User 1's best two have the same raters, so a lower candidate may come next; user 2 has no others.
+    scores = {1: {1: 9.0, 2: 8.0, 3: 7.0, 4: 6.0}, 2: {1: 5.0, 2: 4.0}}
+    current = spark.createDataFrame([(u, i, 4.0) for u in (5, 6) for i in (1, 2)] + [(7, 3, 4.0), (8, 4, 4.0)], "user_id long, item_id long, score double")
+    asked = []
+
+    def best(users, n):
+        wanted = sorted(scores if users is None else (r.user_id for r in users.collect()))
+        asked.append((wanted, n))
+        rows = [(u, i, s, place) for u in wanted for place, (i, s) in enumerate(scores[u].items(), 1) if place <= n]
+        return spark.createDataFrame(rows, "user_id long, item_id long, rec_score double, place int")
+
+    lists = sorted((r.user_id, r.rank, r.item_id) for r in lists_of_best(best, current, k=2, pool=2).collect())
+    assert lists == [(1, 1, 1), (1, 2, 3), (2, 1, 1), (2, 2, 2)]
+    assert asked == [([1, 2], 3), ([1], 9)]
+
+
 def followed(rows: list[tuple], enough: int) -> list[tuple]:
     users: dict = {}
     for u, i, t in rows:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,28 @@ def test_changes_lead_from_old_to_new_counts(spark, monkeypatch, table_cells):
 def test_items_that_were_and_are_absent_count_nothing(spark):
     changes = spark.createDataFrame([(1, 5, 0, 1), (1, 6, 0, 0)], "user_id long, item_id long, was int, now int")
     assert [tuple(r) for r in pairs.pair_changes(changes).collect()] == [(5, 5, 1)]
+
+
+def test_packed_matrix_holds_every_count_in_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_PIECE", 40_000)
+    ratings = spark.range(6000).selectExpr("id % 40 AS user_id", "id * id % 997 - 5 AS item_id").checkpoint()
+    found, size = {}, 0
+    for row in pairs.pair_tiles(ratings, 7).collect():
+        size += len(row.cells)
+        for at_rated, at_candidate, n in zip(*pairs.unpacked_cells(pa.py_buffer(row.cells))):
+            pair = row.rated[at_rated], row.candidates[at_candidate]
+            assert pair not in found
+            found[pair] = n
+    assert found == {(r.item_b, r.item_a): r.cnt for r in rec.cooccurrence(ratings).collect()}
+    assert size < 5 * len(found)
+
+
+def test_rows_are_packed_before_they_are_copied():
+    group = np.repeat(np.arange(10_000), 10)
+    columns = {"block": (np.arange(100_000) % 3).astype("int32"), "group": group, "item": np.arange(100_000) * 7 % 5000 - 9,
+               "now": np.ones(100_000, "int64"), "was": np.zeros(100_000, "int64")}
+    packed = pa.Table.from_batches(pairs._packed_rows(iter([pa.record_batch(columns)])))
+    assert packed.num_rows == 3 and packed.nbytes < 5 * len(group)
+    found = [(block, *row) for block, rows in zip(packed["block"].to_pylist(), packed["rows"])
+             for row in zip(*(column.tolist() for column in pairs.unpacked_cells(rows.as_buffer())))]
+    assert sorted(found) == sorted(zip(*(column.tolist() for column in columns.values())))
